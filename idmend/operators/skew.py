@@ -1,0 +1,66 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Customer data has hot keys: a placeholder name, an empty account number, a shared
+registration. A plain shuffle join sends all rows of such a key to one task. When the other
+side has at most one row per key (a lookup), the hot keys can instead be joined map-side: their
+lookup rows are few by construction and are broadcast, while all other keys take the shuffle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, functions as F
+
+# A key is hot when this many fact rows carry it (setting ``idmend.skew.hotKeyRows``).
+DEFAULT_HOT_KEY_ROWS = 100_000
+# At most this many hot keys take the broadcast path (setting ``idmend.skew.maxHotKeys``);
+# it bounds the broadcast at that many lookup rows. Further keys fall back to the shuffle.
+DEFAULT_MAX_HOT_KEYS = 10_000
+
+
+def _setting(df: DataFrame, name: str, default: int) -> int:
+    return int(df.sparkSession.conf.get(name, str(default)))
+
+
+def hot_keys(facts: DataFrame, keys: Sequence[str], hot_key_rows: int, max_hot_keys: int) -> DataFrame:
+    """The heaviest keys of ``facts`` with at least ``hot_key_rows`` rows, at most ``max_hot_keys``.
+
+    Counting is a partial aggregation, so hot keys are pre-aggregated before any shuffle.
+    """
+    counts = facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return (
+        counts.filter(F.col("_rows") >= F.lit(hot_key_rows))
+        .orderBy(F.col("_rows").desc())
+        .limit(max_hot_keys)
+        .select(*keys, F.lit(True).alias("_hot"))
+    )
+
+
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot_key_rows: int | None = None,
+    max_hot_keys: int | None = None,
+) -> DataFrame:
+    """Join ``facts`` to ``lookup`` (at most one row per key) on ``keys``, splitting hot keys.
+
+    ``how`` is 'inner' or 'left'. Rows of hot keys are joined against a broadcast of their
+    lookup rows, which holds at most ``max_hot_keys`` rows; every other row goes through an
+    ordinary shuffle join. The result equals ``facts.join(lookup, keys, how)``.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("lookup_join supports inner and left joins")
+    keys = list(keys)
+    rows = hot_key_rows if hot_key_rows is not None else _setting(facts, "idmend.skew.hotKeyRows", DEFAULT_HOT_KEY_ROWS)
+    limit = max_hot_keys if max_hot_keys is not None else _setting(facts, "idmend.skew.maxHotKeys", DEFAULT_MAX_HOT_KEYS)
+    hot = hot_keys(facts, keys, rows, limit)
+    flagged = facts.join(F.broadcast(hot), keys, "left")
+    hot_facts = flagged.filter(F.col("_hot").isNotNull()).drop("_hot")
+    cold_facts = flagged.filter(F.col("_hot").isNull()).drop("_hot")
+    hot_lookup = lookup.join(F.broadcast(hot.select(*keys)), keys, "left_semi")
+    hot_part = hot_facts.join(F.broadcast(hot_lookup), keys, how)
+    cold_part = cold_facts.join(lookup, keys, how)
+    return hot_part.unionByName(cold_part)
