@@ -85,12 +85,15 @@ class Rule:
         return Rule(**values)
 
 
-def apply_rule(rule: Rule, remaining: DataFrame, donors: DataFrame, target: str = "national_id") -> DataFrame:
+def apply_rule(
+    rule: Rule, remaining: DataFrame, donors: DataFrame, target: str = "national_id", hot: list[tuple] | None = None
+) -> DataFrame:
     """The stage table of one rule: every remaining recipient, with its fill where it has one.
 
     Returns the recipient columns plus ``hit`` (whether the rule resolved the recipient),
     ``fill`` (the emitted value) and ``donor_pk`` (the donor whose value was copied, when
     one was). A recipient can appear several times with ``hit`` only for the per-value grain.
+    ``hot`` lists the rule's hot keys when they are already known.
     """
     keys = list(rule.keys)
     eligible = remaining.filter(rule.key_complete())
@@ -104,7 +107,7 @@ def apply_rule(rule: Rule, remaining: DataFrame, donors: DataFrame, target: str
             .agg(F.min_by(F.struct(F.col(rule.value).alias("v"), F.col("pk").alias("p")), F.col("pk")).alias("_d"))
             .select(*keys, F.col("_d.v").alias("_value"), F.col("_d.p").alias("_donor"), F.lit(True).alias("_match"))
         )
-        joined = lookup_join(eligible, lookup, keys, "left")
+        joined = lookup_join(eligible, lookup, keys, "left", hot=hot)
         fill = F.col(target) if rule.emit == OWN else F.col("_value")
         staged = joined.select(
             *remaining.columns,
@@ -117,7 +120,7 @@ def apply_rule(rule: Rule, remaining: DataFrame, donors: DataFrame, target: str
         if rule.emit == OWN:
             # n distinct donor values give n identical rows: join a count, then repeat.
             lookup = accepted.groupBy(*keys).agg(F.count_distinct(rule.value).alias("_n"))
-            joined = lookup_join(eligible, lookup, keys, "left")
+            joined = lookup_join(eligible, lookup, keys, "left", hot=hot)
             hit = F.col("_n").isNotNull()
             staged = (
                 joined.withColumn("_copies", F.explode(F.array_repeat(F.lit(1), F.coalesce(F.col("_n"), F.lit(1)).cast("int"))))

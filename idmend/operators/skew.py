@@ -23,18 +23,40 @@ def _setting(df: DataFrame, name: str, default: int) -> int:
     return int(df.sparkSession.conf.get(name, str(default)))
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str], hot_key_rows: int, max_hot_keys: int) -> DataFrame:
-    """The heaviest keys of ``facts`` with at least ``hot_key_rows`` rows, at most ``max_hot_keys``.
+def hot_key_sets(
+    facts: DataFrame, key_sets: Sequence[Sequence[str]], hot_key_rows: int | None = None, max_hot_keys: int | None = None
+) -> dict[tuple[str, ...], list[tuple]]:
+    """Hot keys of several key sets of ``facts`` in one pass, as bounded lists per key set.
 
-    Counting is a partial aggregation, so hot keys are pre-aggregated before any shuffle.
+    One aggregation counts every key set at once (partial aggregation before the shuffle);
+    at most ``max_hot_keys`` of the heaviest keys come back to the driver, so the result is
+    bounded whatever the data size.
     """
-    counts = facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return (
-        counts.filter(F.col("_rows") >= F.lit(hot_key_rows))
+    rows = hot_key_rows if hot_key_rows is not None else _setting(facts, "idmend.skew.hotKeyRows", DEFAULT_HOT_KEY_ROWS)
+    limit = max_hot_keys if max_hot_keys is not None else _setting(facts, "idmend.skew.maxHotKeys", DEFAULT_MAX_HOT_KEYS)
+    sets = [tuple(ks) for ks in dict.fromkeys(tuple(ks) for ks in key_sets)]
+    exploded = facts.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("_set"), F.array(*[F.col(k).cast("string") for k in ks]).alias("_key"))
+                    for i, ks in enumerate(sets)
+                ]
+            )
+        ).alias("_k")
+    ).select("_k._set", "_k._key")
+    heavy = (
+        exploded.groupBy("_set", "_key")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .filter(F.col("_rows") >= F.lit(rows))
         .orderBy(F.col("_rows").desc())
-        .limit(max_hot_keys)
-        .select(*keys, F.lit(True).alias("_hot"))
+        .limit(limit)
+        .collect()
     )
+    out: dict[tuple[str, ...], list[tuple]] = {ks: [] for ks in sets}
+    for r in heavy:
+        out[sets[r["_set"]]].append(tuple(r["_key"]))
+    return out
 
 
 def lookup_join(
@@ -44,23 +66,32 @@ def lookup_join(
     how: str = "inner",
     hot_key_rows: int | None = None,
     max_hot_keys: int | None = None,
+    hot: list[tuple] | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` (at most one row per key) on ``keys``, splitting hot keys.
 
     ``how`` is 'inner' or 'left'. Rows of hot keys are joined against a broadcast of their
     lookup rows, which holds at most ``max_hot_keys`` rows; every other row goes through an
-    ordinary shuffle join. The result equals ``facts.join(lookup, keys, how)``.
+    ordinary shuffle join. ``hot`` may pass keys found earlier (see ``hot_key_sets``); an
+    empty list means no key is hot and the join is a plain one. The result equals
+    ``facts.join(lookup, keys, how)``.
     """
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
     keys = list(keys)
-    rows = hot_key_rows if hot_key_rows is not None else _setting(facts, "idmend.skew.hotKeyRows", DEFAULT_HOT_KEY_ROWS)
-    limit = max_hot_keys if max_hot_keys is not None else _setting(facts, "idmend.skew.maxHotKeys", DEFAULT_MAX_HOT_KEYS)
-    hot = hot_keys(facts, keys, rows, limit)
-    flagged = facts.join(F.broadcast(hot), keys, "left")
+    if hot is None:
+        hot = hot_key_sets(facts, [keys], hot_key_rows, max_hot_keys)[tuple(keys)]
+    if not hot:
+        return facts.join(lookup, keys, how)
+    spark = facts.sparkSession
+    types = {f.name: f.dataType for f in facts.schema.fields}
+    hot_df = spark.createDataFrame(
+        [tuple(v) + (True,) for v in hot], ", ".join(f"{k} string" for k in keys) + ", _hot boolean"
+    ).select(*[F.col(k).cast(types[k]).alias(k) for k in keys], "_hot")
+    flagged = facts.join(F.broadcast(hot_df), keys, "left")
     hot_facts = flagged.filter(F.col("_hot").isNotNull()).drop("_hot")
     cold_facts = flagged.filter(F.col("_hot").isNull()).drop("_hot")
-    hot_lookup = lookup.join(F.broadcast(hot.select(*keys)), keys, "left_semi")
+    hot_lookup = lookup.join(F.broadcast(hot_df.select(*keys)), keys, "left_semi")
     hot_part = hot_facts.join(F.broadcast(hot_lookup), keys, how)
     cold_part = cold_facts.join(lookup, keys, how)
     return hot_part.unionByName(cold_part)

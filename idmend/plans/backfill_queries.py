@@ -182,3 +182,12 @@ def legal_donors(spark: SparkSession, data_dir: str) -> DataFrame:
 def natural_donors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that may lend values to person recipients: ``pk, name_key``."""
     return _roles(spark, data_dir, NATURAL).filter(F.col("role") == "donor").select("pk", "name_key")
+
+
+def corrected_proposals(spark: SparkSession, data_dir: str, snapshot: DataFrame | None = None) -> DataFrame:
+    """Proposals of both corrected jobs with a ``pipeline`` column (a pk is in at most one)."""
+    snap = snapshot if snapshot is not None else inputs.snapshot(spark, data_dir)
+    parts = [
+        run_backfill(spark, snap, p, STRICT).filled().select(F.lit(p.name).alias("pipeline"), "*") for p in PIPELINES
+    ]
+    return parts[0].unionByName(parts[1])
