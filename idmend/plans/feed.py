@@ -269,3 +269,73 @@ def backlog_by_day(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 def recipient_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     snap, changes = _feed(spark, data_dir)
     return backlog_by_day(snap, changes)
+
+
+def current_state_proposals(spark: SparkSession, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Both corrected jobs on the current customer table: ``pk, national_id, how, stage, job``."""
+    from idmend.plans.backfill import PIPELINES, STRICT, run_backfill
+
+    run = new_run_dir(spark, "current_state_backfill")
+    write_parquet(current_state(snapshot, changes), f"{run}/customers")
+    now = spark.read.parquet(f"{run}/customers")
+    parts = [
+        run_backfill(spark, now, p, STRICT, run_dir=f"{run}/{p.name}").filled().withColumn("job", F.lit(p.name))
+        for p in PIPELINES
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def current_state_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected proposals of both jobs computed on the current customer table."""
+    snap, changes = _feed(spark, data_dir)
+    out = current_state_proposals(spark, snap, changes)
+    path = f"{new_run_dir(spark, 'current_state_backfill')}/proposals"
+    write_parquet(out, path)
+    return spark.read.parquet(path)
+
+
+def backfill_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposals added, removed or changed between the snapshot run and the current-state run."""
+    from idmend.plans.backfill_queries import corrected_proposals
+
+    snap, changes = _feed(spark, data_dir)
+    before = corrected_proposals(spark, data_dir, snap).select(
+        "pk", F.col("national_id").alias("before_national_id"), F.col("stage").alias("before_stage")
+    )
+    after = current_state_proposals(spark, snap, changes).select(
+        "pk", F.col("national_id").alias("after_national_id"), F.col("stage").alias("after_stage")
+    )
+    joined = before.join(after, "pk", "full_outer")
+    change = (
+        F.when(F.col("before_stage").isNull(), F.lit("added"))
+        .when(F.col("after_stage").isNull(), F.lit("removed"))
+        .when(
+            ~F.col("before_national_id").eqNullSafe(F.col("after_national_id")) | (F.col("before_stage") != F.col("after_stage")),
+            F.lit("changed"),
+        )
+    )
+    return joined.withColumn("change", change).filter(F.col("change").isNotNull()).select(
+        "pk", "change", "before_national_id", "before_stage", "after_national_id", "after_stage"
+    )
+
+
+def stale_accepted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted proposals that the current table contradicts (record gone, or another valid ID)."""
+    from idmend.plans.reviews import latest_verdicts
+
+    snap, changes = _feed(spark, data_dir)
+    accepted = latest_verdicts(inputs.reviews(spark, data_dir)).filter(
+        (F.col("verdict") == "accepted") & F.col("proposed_national_id").isNotNull()
+    )
+    now = current_state(snap, changes).select("pk", F.col("national_id").alias("current_national_id"), F.lit(True).alias("_live"))
+    joined = accepted.join(now, "pk", "left")
+    state = (
+        F.when(F.col("_live").isNull(), F.lit("deleted_or_unknown"))
+        .when(qualifies("current_national_id") & (F.col("current_national_id") != F.col("proposed_national_id")), F.lit("different_id"))
+    )
+    return joined.withColumn("state", state).filter(F.col("state").isNotNull()).select(
+        "pk",
+        "proposed_national_id",
+        F.when(F.col("_live").isNotNull(), F.col("current_national_id")).alias("current_national_id"),
+        "state",
+    )

@@ -90,3 +90,37 @@ counts AS (
 SELECT g.day, g.customer_type, coalesce(c.records, 0) AS records, coalesce(c.backlog, 0) AS backlog
 FROM (SELECT day, t AS customer_type FROM days, (VALUES (1), (3)) v(t)) g
 LEFT JOIN counts c USING (day, customer_type)"""
+
+# The corrected jobs over the current table, put in the place of ``customer_master``.
+from idmend.plans import backfill_sql as _b
+
+
+def _on_current(job_sql: str) -> str:
+    return job_sql.replace("FROM customer_master", f"FROM ({CUSTOMER_CURRENT_STATE_SQL}) AS cur_master")
+
+
+CURRENT_STATE_BACKFILL_SQL = (
+    f"SELECT *, 'legal' AS job FROM ({_on_current(_b.LEGAL_BACKFILL_STRICT_SQL)})\n"
+    f"UNION ALL SELECT *, 'natural' FROM ({_on_current(_b.NATURAL_BACKFILL_STRICT_SQL)})"
+)
+
+BACKFILL_DELTA_SQL = f"""
+WITH b AS (SELECT * FROM ({_b.LEGAL_BACKFILL_STRICT_SQL}) UNION ALL SELECT * FROM ({_b.NATURAL_BACKFILL_STRICT_SQL})),
+a AS ({CURRENT_STATE_BACKFILL_SQL}),
+j AS (SELECT coalesce(b.pk, a.pk) AS pk, b.national_id AS before_national_id, b.stage AS before_stage,
+             a.national_id AS after_national_id, a.stage AS after_stage
+      FROM b FULL OUTER JOIN a ON a.pk = b.pk)
+SELECT pk, CASE WHEN before_stage IS NULL THEN 'added' WHEN after_stage IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       before_national_id, before_stage, after_national_id, after_stage
+FROM j WHERE before_stage IS NULL OR after_stage IS NULL
+   OR before_national_id IS DISTINCT FROM after_national_id OR before_stage <> after_stage"""
+
+STALE_ACCEPTED_REVIEWS_SQL = FEED_CTE + """,
+latest AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY pk, proposed_national_id ORDER BY reviewed_at DESC, review_id DESC) AS rn
+  FROM match_reviews) WHERE rn = 1)
+SELECT l.pk, l.proposed_national_id, c.national_id AS current_national_id,
+       CASE WHEN c.pk IS NULL THEN 'deleted_or_unknown' ELSE 'different_id' END AS state
+FROM latest l LEFT JOIN cur c ON c.pk = l.pk
+WHERE l.verdict = 'accepted' AND l.proposed_national_id IS NOT NULL
+  AND (c.pk IS NULL OR (length(c.national_id) >= 10 AND c.national_id <> l.proposed_national_id))"""
