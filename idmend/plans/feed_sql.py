@@ -124,3 +124,9 @@ SELECT l.pk, l.proposed_national_id, c.national_id AS current_national_id,
 FROM latest l LEFT JOIN cur c ON c.pk = l.pk
 WHERE l.verdict = 'accepted' AND l.proposed_national_id IS NOT NULL
   AND (c.pk IS NULL OR (length(c.national_id) >= 10 AND c.national_id <> l.proposed_national_id))"""
+
+CHANGES_STREAM_INGEST_SQL = "SELECT DISTINCT * FROM customer_changes"
+
+DAILY_CHANGE_COUNTS_SQL = """
+SELECT CAST(changed_at AS DATE) AS day, op, count(*) AS changes, count(DISTINCT pk) AS records
+FROM (SELECT DISTINCT * FROM customer_changes) GROUP BY ALL"""

@@ -48,3 +48,11 @@ def read_or_build(spark: SparkSession, path: str, build, partition_by: Sequence[
     if not is_complete(spark, path):
         write_parquet(build(), path, partition_by)
     return spark.read.parquet(path)
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (empty when it does not exist)."""
+    fs, hadoop_path = _fs_path(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory()]
