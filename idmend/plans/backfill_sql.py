@@ -62,7 +62,7 @@ r2 AS (SELECT * FROM r1 WHERE pk NOT IN (SELECT pk FROM s2)),"""
 
 _STRICT_KEY_STAGE = """
 s{n} AS (
-  SELECT r.pk, arg_min(d.national_id, d.pk) AS national_id
+  SELECT r.pk, arg_min(d.national_id, d.pk) AS national_id, min(d.pk) AS donor_pk
   FROM r{m} r JOIN don d ON r.{a} = d.{a} AND r.{b} = d.{b}
   WHERE r.{a} <> '' AND r.{b} <> '' AND length(d.national_id) >= 10
   GROUP BY r.pk),
@@ -75,13 +75,13 @@ _STRICT = (
     + _ROLES
     + """,
 s1 AS (
-  SELECT r.pk, arg_min(d.national_id, d.pk) AS national_id
+  SELECT r.pk, arg_min(d.national_id, d.pk) AS national_id, min(d.pk) AS donor_pk
   FROM rec r JOIN don d ON r.name_key = d.name_key
   WHERE length(d.national_id) >= 10
   GROUP BY r.pk),
 r1 AS (SELECT * FROM rec WHERE pk NOT IN (SELECT pk FROM s1)),
 s2 AS (
-  SELECT r.pk, arg_min(d.personal_code, d.pk) AS national_id
+  SELECT r.pk, arg_min(d.personal_code, d.pk) AS national_id, min(d.pk) AS donor_pk
   FROM r1 r JOIN don d ON r.name_key = d.name_key
   WHERE length(d.personal_code) >= 10
   GROUP BY r.pk),
@@ -186,3 +186,72 @@ NATURAL_RECIPIENTS_SQL = _fill("WITH" + SNAPSHOT_CTE + "," + _ROLES + _RANKED, _
 # Donor records of each job.
 LEGAL_DONORS_SQL = _fill("WITH" + SNAPSHOT_CTE + "," + _ROLES + " SELECT pk, name_key FROM don", _LEGAL)
 NATURAL_DONORS_SQL = _fill("WITH" + SNAPSHOT_CTE + "," + _ROLES + " SELECT pk, name_key FROM don", _NATURAL)
+
+
+_LINEAGE = """
+SELECT s.pk, '{job}' AS job, s.stage, s.national_id, s.donor_pk, c.customer_type AS donor_type,
+       (c.customer_type IS NULL OR c.customer_type <> {ctype}) AS cross_type
+FROM (SELECT *, 1 AS stage FROM s1 UNION ALL SELECT *, 2 FROM s2 UNION ALL SELECT *, 3 FROM s3
+      UNION ALL SELECT *, 4 FROM s4) s
+JOIN cls c ON c.pk = s.donor_pk"""
+
+# Each corrected proposal with its donor record.
+PROPOSAL_DONOR_LINEAGE_SQL = (
+    "SELECT * FROM (" + _fill(_STRICT + _LINEAGE.replace("{job}", "legal"), _LEGAL) + ")"
+    + "\nUNION ALL\n"
+    + "SELECT * FROM (" + _fill(_STRICT + _LINEAGE.replace("{job}", "natural"), _NATURAL) + ")"
+)
+
+_ALONE = """
+c1 AS (SELECT r.pk, arg_min(d.national_id, d.pk) AS national_id FROM rec r JOIN don d ON r.name_key = d.name_key
+       WHERE length(d.national_id) >= 10 GROUP BY r.pk),
+c2 AS (SELECT r.pk, arg_min(d.personal_code, d.pk) AS national_id FROM rec r JOIN don d ON r.name_key = d.name_key
+       WHERE length(d.personal_code) >= 10 GROUP BY r.pk),
+c3 AS (SELECT r.pk, arg_min(d.national_id, d.pk) AS national_id FROM rec r JOIN don d ON r.{a3} = d.{a3} AND r.{b3} = d.{b3}
+       WHERE r.{a3} <> '' AND r.{b3} <> '' AND length(d.national_id) >= 10 GROUP BY r.pk),
+c4 AS (SELECT r.pk, arg_min(d.national_id, d.pk) AS national_id FROM rec r JOIN don d ON r.{a4} = d.{a4} AND r.{b4} = d.{b4}
+       WHERE r.{a4} <> '' AND r.{b4} <> '' AND length(d.national_id) >= 10 GROUP BY r.pk)
+SELECT '{job}' AS pipeline, 1 AS stage, pk, national_id FROM c1 UNION ALL SELECT '{job}', 2, pk, national_id FROM c2
+UNION ALL SELECT '{job}', 3, pk, national_id FROM c3 UNION ALL SELECT '{job}', 4, pk, national_id FROM c4"""
+
+# What each corrected rule alone would propose for every recipient.
+RULE_CANDIDATES_SQL = (
+    "SELECT * FROM (" + _fill("WITH" + SNAPSHOT_CTE + "," + _ROLES + "," + _ALONE.replace("{job}", "legal"), _LEGAL) + ")"
+    + "\nUNION ALL\n"
+    + "SELECT * FROM (" + _fill("WITH" + SNAPSHOT_CTE + "," + _ROLES + "," + _ALONE.replace("{job}", "natural"), _NATURAL) + ")"
+)
+
+RULE_DISAGREEMENTS_SQL = f"""
+SELECT pipeline, pk, count(DISTINCT national_id) AS distinct_ids, list_sort(list(stage)) AS stages,
+       arg_min(national_id, stage) AS cascade_id
+FROM ({RULE_CANDIDATES_SQL}) GROUP BY pipeline, pk HAVING count(DISTINCT national_id) >= 2"""
+
+_COMPAT_ONE = "SELECT pk, min(stage) AS stage, min(national_id) AS national_id FROM ({sql}) GROUP BY pk"
+
+# Recipients whose outcome differs between the two modes.
+BACKFILL_MODE_DIFF_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{job}' AS pipeline, coalesce(c.pk, s.pk) AS pk, c.stage AS compat_stage, c.national_id AS compat_id,
+       s.stage AS strict_stage, s.national_id AS strict_id
+FROM ({_COMPAT_ONE.format(sql=compat)}) c FULL OUTER JOIN ({strict}) s ON c.pk = s.pk
+WHERE c.stage IS DISTINCT FROM s.stage OR c.national_id IS DISTINCT FROM s.national_id"""
+    for job, compat, strict in (
+        ("legal", LEGAL_BACKFILL_SQL, LEGAL_BACKFILL_STRICT_SQL),
+        ("natural", NATURAL_BACKFILL_SQL, NATURAL_BACKFILL_STRICT_SQL),
+    )
+)
+
+# The corrected proposals of both jobs with a pipeline column.
+CORRECTED_PROPOSALS_SQL = (
+    f"SELECT 'legal' AS pipeline, pk, national_id, how, stage FROM ({LEGAL_BACKFILL_STRICT_SQL})\n"
+    f"UNION ALL SELECT 'natural', pk, national_id, how, stage FROM ({NATURAL_BACKFILL_STRICT_SQL})"
+)
+
+# The snapshot with the corrected proposals written in.
+APPLY_BACKFILL_UPSERT_SQL = (
+    "WITH"
+    + SNAPSHOT_CTE
+    + f""",
+p AS ({CORRECTED_PROPOSALS_SQL})
+SELECT s.pk, s.name, s.customer_type, coalesce(p.national_id, s.national_id) AS national_id, p.pk IS NOT NULL AS backfilled
+FROM snap s LEFT JOIN p ON p.pk = s.pk"""
+)
