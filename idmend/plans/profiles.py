@@ -236,3 +236,10 @@ __all__ = [
     "repeated_customer_rows",
     "shared_key_recipients",
 ]
+
+
+def similar_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of different domestic name keys whose trigram sets are at least 80% alike."""
+    from idmend.operators.similarity import similar_pairs
+
+    return similar_pairs(classified(spark, data_dir).filter(F.col("domestic")), "name_key", 0.8)
