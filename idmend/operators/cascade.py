@@ -9,7 +9,7 @@ run folder reads the finished stages back and continues with the first unfinishe
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -29,12 +29,13 @@ class CascadeRun:
     rules: tuple[Rule, ...]
     recipients: DataFrame
     target: str
+    stages: list[DataFrame] = field(default_factory=list)
 
     def stage_path(self, index: int) -> str:
         return f"{self.run_dir}/stage_{index + 1}"
 
     def stage_table(self, index: int) -> DataFrame:
-        return self.spark.read.parquet(self.stage_path(index))
+        return self.stages[index]
 
     def filled(self) -> DataFrame:
         """Every proposal: ``pk``, the target column, ``how``, ``stage`` and ``donor_pk``."""
@@ -98,6 +99,7 @@ def run_cascade(
             run.stage_path(index),
             lambda rule=rule, remaining=remaining: apply_rule(rule, remaining, donors, target, hot.get(rule.keys)),
         )
+        run.stages.append(staged)
         # Stage tables may repeat a recipient only on resolved rows, so the unresolved rows
         # are exactly the recipients left for the next rule.
         remaining = staged.filter(~F.col("hit")).drop(*STAGE_COLUMNS)

@@ -14,6 +14,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from idmend.functions import MIN_ID_LENGTH
 from idmend.operators.cascade import CascadeRun, run_cascade
@@ -30,7 +31,7 @@ from idmend.operators.rules import (
     Rule,
 )
 from idmend.session import new_run_dir
-from idmend.sources.tables import read_or_build, write_parquet
+from idmend.sources.tables import materialize, read_or_build
 
 log = logging.getLogger(__name__)
 
@@ -107,6 +108,7 @@ class BackfillRun:
     target: str
     cascade: CascadeRun
     output_path: str
+    output_schema: StructType
 
     @property
     def spark(self) -> SparkSession:
@@ -114,7 +116,7 @@ class BackfillRun:
 
     def filled(self) -> DataFrame:
         """The proposals: ``pk``, target, ``how``, ``stage`` (the written output)."""
-        return self.spark.read.parquet(self.output_path)
+        return self.spark.read.schema(self.output_schema).parquet(self.output_path)
 
     def filled_with_donors(self) -> DataFrame:
         """The proposals with ``donor_pk``, the donor whose value was copied."""
@@ -167,8 +169,8 @@ def run_backfill(
     recipients = prepared.filter(F.col("role") == "recipient").drop("role")
     donors = prepared.filter(F.col("role") == "donor").drop("role", "short")
     cascade = run_cascade(spark, recipients, donors, rules, f"{run_dir}/stages", target)
-    write_parquet(cascade.filled().drop("donor_pk"), output_path)
-    run = BackfillRun(pipeline, mode, target, cascade, output_path)
+    output = materialize(cascade.filled().drop("donor_pk"), output_path)
+    run = BackfillRun(pipeline, mode, target, cascade, output_path, output.schema)
     if report:
         log.info("%s %s backfill: %d recipients unresolved", pipeline.name, mode, run.unresolved_count())
     return run

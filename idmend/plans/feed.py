@@ -19,7 +19,7 @@ from idmend.session import new_run_dir
 from idmend.sources.tables import write_parquet
 
 _VALUES = list(CUSTOMER_COLUMNS[1:])
-_COMMIT_ORDER = F.struct("changed_at", "change_id")
+
 
 
 def known_pks(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     """Per pk, the deciding change and whether the feed inserted the pk."""
     after = F.struct("op", "change_id", "changed_at", *_VALUES)
     return changes.groupBy("pk").agg(
-        F.max_by(after, _COMMIT_ORDER).alias("_last"),
+        F.max_by(after, F.struct("changed_at", "change_id")).alias("_last"),
         F.max(F.when(F.col("op") == "I", True).otherwise(False)).alias("_inserted"),
     )
 

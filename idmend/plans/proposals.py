@@ -110,15 +110,17 @@ def rule_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Delimited text that keeps every value: nulls as \N, empty strings quoted, spaces kept.
+# Delimited text that keeps every value: nulls as \N, empty strings as "", spaces and line
+# breaks kept. A text value equal to the null marker itself cannot be told from a null; the
+# export checks its files and fails on such a value rather than changing it.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "nullValue": "\\N",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
+    "multiLine": "true",
 }
 
 EXPORT_SCHEMA = StructType(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -33,10 +34,18 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
+def _read_as(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]) -> DataFrame:
+    """Read a written table with the schema it was written with, so empty tables read too."""
+    fields = [f for f in schema.fields if f.name not in partition_by] + [
+        f for f in schema.fields if f.name in partition_by
+    ]
+    return spark.read.schema(StructType(fields)).parquet(path)
+
+
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to ``path`` and read it back: a lineage cut that survives executor loss."""
     write_parquet(df, path, partition_by)
-    return df.sparkSession.read.parquet(path)
+    return _read_as(df.sparkSession, path, df.schema, partition_by)
 
 
 def read_or_build(spark: SparkSession, path: str, build, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -45,9 +54,10 @@ def read_or_build(spark: SparkSession, path: str, build, partition_by: Sequence[
     This is what lets a stopped job resume: every finished step is read back instead of
     being computed again.
     """
+    df = build()
     if not is_complete(spark, path):
-        write_parquet(build(), path, partition_by)
-    return spark.read.parquet(path)
+        write_parquet(df, path, partition_by)
+    return _read_as(spark, path, df.schema, partition_by)
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
