@@ -116,3 +116,12 @@ def test_fixpoint_rounds_only_add(spark, sf0001):
 
     assert first == {r.pk for r in corrected_proposals(spark, sf0001).collect()}
     assert out.filter(F.length("national_id") < 10).count() == 0
+
+
+def test_acceptance_model_ranks_held_out_verdicts(spark, sf001):
+    from idmend.plans import learn
+
+    scored = learn.review_acceptance_model(spark, sf001)
+    assert scored.filter("pk % 5 <> 0").count() == 0
+    assert scored.filter("score < 0 or score > 1").count() == 0
+    assert learn.auc(scored) >= 0.70
