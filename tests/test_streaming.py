@@ -55,3 +55,15 @@ def test_apply_and_counts_follow_the_feed(spark, sf0001, tmp_path):
         F.count(F.lit(1)).alias("changes"), F.count_distinct("pk").alias("records")
     )
     assert rows(counts) == rows(exact)
+
+
+def test_streamed_proposals_equal_a_full_run(spark, sf0001, tmp_path):
+    from idmend.plans.feed_sql import CURRENT_STATE_BACKFILL_SQL
+    from idmend.streaming.backfill import stream_proposals
+    from tests.oracle import sql_rows
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _land(f"{sf0001}/customer_changes.parquet", str(landing), 3)
+    out = stream_proposals(spark, inputs.snapshot(spark, sf0001), str(landing), str(tmp_path / "root"), max_files_per_trigger=1)
+    assert rows(out) == sql_rows(sf0001, CURRENT_STATE_BACKFILL_SQL)
