@@ -1,18 +1,23 @@
 """Connected components of records that share keys, without building record pairs.
 
-Records and key values form a bipartite graph (record - key value). Every record starts
-with its own pk as label; each round, a key value takes the smallest label of its records
-and each record the smallest label of its key values, then labels jump to their label's
-label. When no label changes, every record carries the smallest pk of its component. A key
-shared by n records costs n edges, never n^2 pairs, and hot key values are joined with the
-skew-safe lookup join. Labels are written to the shared checkpoint folder each round.
+Records and key values form a bipartite graph (record - key value). A key value carried by
+one record links nothing, so it is dropped before the rounds start; records left without a
+key are their own component. Every remaining record starts with the smallest pk of its keys
+as label; each round, a key value takes the smallest label of its records and each record
+the smallest label of its key values, then labels jump to their label's label. When no label
+changes, every record carries the smallest pk of its component. A key shared by n records
+costs n edges, never n^2 pairs, and hot key values and hot labels are joined with the
+skew-safe lookup join. Each round is written once to the shared work folder, so the lineage
+stays one round long and a lost executor costs at most the current round.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from idmend.operators.skew import lookup_join
+from idmend.operators.skew import hot_key_sets, hot_keys_from_counts, lookup_join
+from idmend.session import new_run_dir
+from idmend.sources.tables import materialize
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -23,23 +28,48 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     Returns ``pk, component``. ``max_rounds`` guards against a defect only; the rounds
     needed grow with the logarithm of the component diameter thanks to label jumping.
     """
-    edges = edges.select("pk", "key").distinct().checkpoint(eager=True)
-    labels = nodes.select("pk", F.col("pk").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        with_labels = edges.join(labels, "pk")
-        key_labels = with_labels.groupBy("key").agg(F.min("label").alias("key_label"))
-        # A key value shared by very many records is hot; the lookup join splits it.
-        proposed = lookup_join(edges, key_labels, ["key"], "inner").groupBy("pk").agg(F.min("key_label").alias("proposed"))
-        hooked = labels.join(proposed, "pk", "left").select(
-            "pk", F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label")
+    spark = edges.sparkSession
+    run = new_run_dir(spark, "components")
+    edges = materialize(edges.select("pk", "key").distinct(), f"{run}/all-edges")
+    # One aggregation gives each key its record count and smallest pk; the counts also
+    # name the hot keys, and keys of a single record are dropped.
+    per_key = materialize(
+        edges.groupBy("key")
+        .agg(F.count(F.lit(1)).alias("_records"), F.min("pk").alias("root"))
+        .filter(F.col("_records") >= 2),
+        f"{run}/keys",
+    )
+    hot = hot_keys_from_counts(per_key, ["key"], "_records")
+    linked = materialize(lookup_join(edges, per_key.select("key", "root"), ["key"], "inner", hot=hot), f"{run}/edges")
+    edges = linked.select("pk", "key")
+    # The first round is answered by the roots: a record's smallest key root.
+    labels = materialize(linked.groupBy("pk").agg(F.min("root").alias("label")), f"{run}/labels-0")
+    for step in range(1, max_rounds + 1):
+        key_labels = edges.join(labels, "pk").groupBy("key").agg(F.min("label").alias("key_label"))
+        proposed = lookup_join(edges, key_labels, ["key"], "inner", hot=hot).groupBy("pk").agg(
+            F.min("key_label").alias("proposed")
         )
-        # Label jumping: take the label of the label (a join on the unique pk).
+        hooked = materialize(
+            labels.join(proposed, "pk").select(
+                "pk", F.col("label").alias("old"), F.least(F.col("label"), F.col("proposed")).alias("label")
+            ),
+            f"{run}/hooked-{step}",
+        )
+        # Label jumping: take the label of the label (a join on the unique pk). Many records
+        # can share a label, so the hot labels of this round take the broadcast path.
+        hot_labels = hot_key_sets(hooked, [["label"]])[("label",)]
         parents = hooked.select(F.col("pk").alias("label"), F.col("label").alias("grand"))
-        jumped = lookup_join(hooked, parents, ["label"], "left").select(
-            "pk", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "pk").filter(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.limit(1).count() == 0:
+        jumped = materialize(
+            lookup_join(hooked, parents, ["label"], "left", hot=hot_labels).select(
+                "pk", "old", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
+            ),
+            f"{run}/labels-{step}",
+        )
+        labels = jumped.select("pk", "label")
+        if jumped.filter(F.col("label") != F.col("old")).limit(1).count() == 0:
             break
-    return labels.withColumnRenamed("label", "component")
+    return (
+        nodes.select("pk")
+        .join(labels, "pk", "left")
+        .select("pk", F.coalesce(F.col("label"), F.col("pk")).alias("component"))
+    )

@@ -59,6 +59,20 @@ def hot_key_sets(
     return out
 
 
+def hot_keys_from_counts(
+    counts: DataFrame, keys: Sequence[str], rows_col: str, hot_key_rows: int | None = None, max_hot_keys: int | None = None
+) -> list[tuple]:
+    """Hot keys read off a table that already holds one row count per key.
+
+    Same bounds as ``hot_key_sets``, without counting the facts a second time when the
+    counts are computed anyway.
+    """
+    rows = hot_key_rows if hot_key_rows is not None else _setting(counts, "idmend.skew.hotKeyRows", DEFAULT_HOT_KEY_ROWS)
+    limit = max_hot_keys if max_hot_keys is not None else _setting(counts, "idmend.skew.maxHotKeys", DEFAULT_MAX_HOT_KEYS)
+    heavy = counts.filter(F.col(rows_col) >= F.lit(rows)).orderBy(F.col(rows_col).desc()).limit(limit)
+    return [tuple(str(r[k]) for k in keys) for r in heavy.select(*keys).collect()]
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

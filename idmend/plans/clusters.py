@@ -47,8 +47,11 @@ def clusters(spark: SparkSession, snapshot: DataFrame) -> DataFrame:
 
 
 def _cluster_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    snap = inputs.snapshot(spark, data_dir)
-    table = materialize(clusters(spark, snap), f"{new_run_dir(spark, 'clusters')}/clusters")
+    run = new_run_dir(spark, "clusters")
+    # The snapshot feeds the links and every later join; writing it once spares the key
+    # check from running again for each of them.
+    snap = materialize(inputs.snapshot(spark, data_dir), f"{run}/snapshot")
+    table = materialize(clusters(spark, snap), f"{run}/clusters")
     return snap, table
 
 
