@@ -1,75 +1,59 @@
-"""Connected components of records that share keys, without building record pairs.
+"""Connected components by alternating stars, without building record pairs.
 
-Records and key values form a bipartite graph (record - key value). A key value carried by
-one record links nothing, so it is dropped before the rounds start; records left without a
-key are their own component. Every remaining record starts with the smallest pk of its keys
-as label; each round, a key value takes the smallest label of its records and each record
-the smallest label of its key values, then labels jump to their label's label. When no label
-changes, every record carries the smallest pk of its component. A key shared by n records
-costs n edges, never n^2 pairs, and hot key values and hot labels are joined with the
-skew-safe lookup join. Each round is written once to the shared work folder, so the lineage
-stays one round long and a lost executor costs at most the current round.
+Links are kept as (node, smaller node). A large step points each larger neighbour of a node at
+the node's smallest neighbour, and a small step does the same for the smaller neighbours, so
+whole groups merge at once and a chain of n links takes about log n rounds. The rounds end only
+when the links no longer change; then every node points at the smallest of its component.
+Each round is written once to the shared work folder, so a lost executor costs one round.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from idmend.operators.skew import hot_key_sets, hot_keys_from_counts, lookup_join
 from idmend.session import new_run_dir
 from idmend.sources.tables import materialize
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    joined = links.join(links.groupBy("a").agg(F.min("b").alias("m")), "a")
+    ends = joined.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+    return ends.filter("a > b").distinct()
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``links`` (a, b) that is not the smallest of its component.
+
+    Nodes can be of any ordered type. Self-links, repeats, direction and nulls do not matter.
+    """
+    run = new_run_dir(links.sparkSession, "components")
+    links = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = materialize(links.distinct(), f"{run}/links-0")
+    state, step = None, 0
+    while True:
+        now = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))"), F.expr("bit_xor(xxhash64(b, a))")).first()
+        if now == state or not now[0]:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        state, step = now, step + 1
+        links = materialize(_small_star(_large_star(links)), f"{run}/links-{step}")
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label each node with the smallest node of its component.
 
-    ``edges`` has columns ``pk`` (a node) and ``key`` (a string key value it carries);
-    ``nodes`` has ``pk``, one row per node, so nodes without edges are their own component.
-    Returns ``pk, component``. ``max_rounds`` guards against a defect only; the rounds
-    needed grow with the logarithm of the component diameter thanks to label jumping.
+    ``edges`` has columns ``pk`` (a node) and ``key`` (a key value of any type that it carries);
+    nodes that share a key value belong together. ``nodes`` has ``pk``, one row per node, so
+    nodes without edges are their own component. Returns ``pk, component``. A key value shared
+    by n nodes costs n links to its smallest node, never n^2 pairs.
     """
-    spark = edges.sparkSession
-    run = new_run_dir(spark, "components")
-    edges = materialize(edges.select("pk", "key").distinct(), f"{run}/all-edges")
-    # One aggregation gives each key its record count and smallest pk; the counts also
-    # name the hot keys, and keys of a single record are dropped.
-    per_key = materialize(
-        edges.groupBy("key")
-        .agg(F.count(F.lit(1)).alias("_records"), F.min("pk").alias("root"))
-        .filter(F.col("_records") >= 2),
-        f"{run}/keys",
-    )
-    hot = hot_keys_from_counts(per_key, ["key"], "_records")
-    linked = materialize(lookup_join(edges, per_key.select("key", "root"), ["key"], "inner", hot=hot), f"{run}/edges")
-    edges = linked.select("pk", "key")
-    # The first round is answered by the roots: a record's smallest key root.
-    labels = materialize(linked.groupBy("pk").agg(F.min("root").alias("label")), f"{run}/labels-0")
-    for step in range(1, max_rounds + 1):
-        key_labels = edges.join(labels, "pk").groupBy("key").agg(F.min("label").alias("key_label"))
-        proposed = lookup_join(edges, key_labels, ["key"], "inner", hot=hot).groupBy("pk").agg(
-            F.min("key_label").alias("proposed")
-        )
-        hooked = materialize(
-            labels.join(proposed, "pk").select(
-                "pk", F.col("label").alias("old"), F.least(F.col("label"), F.col("proposed")).alias("label")
-            ),
-            f"{run}/hooked-{step}",
-        )
-        # Label jumping: take the label of the label (a join on the unique pk). Many records
-        # can share a label, so the hot labels of this round take the broadcast path.
-        hot_labels = hot_key_sets(hooked, [["label"]])[("label",)]
-        parents = hooked.select(F.col("pk").alias("label"), F.col("label").alias("grand"))
-        jumped = materialize(
-            lookup_join(hooked, parents, ["label"], "left", hot=hot_labels).select(
-                "pk", "old", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-            ),
-            f"{run}/labels-{step}",
-        )
-        labels = jumped.select("pk", "label")
-        if jumped.filter(F.col("label") != F.col("old")).limit(1).count() == 0:
-            break
-    return (
-        nodes.select("pk")
-        .join(labels, "pk", "left")
-        .select("pk", F.coalesce(F.col("label"), F.col("pk")).alias("component"))
+    roots = edges.groupBy("key").agg(F.min("pk").alias("b"), F.max("pk").alias("last")).filter("b < last")
+    found = link_components(edges.join(roots, "key").select(F.col("pk").alias("a"), "b"))
+    return nodes.join(found, nodes["pk"] == found["node"], "left").select(
+        nodes["pk"], F.coalesce("component", nodes["pk"]).alias("component")
     )
