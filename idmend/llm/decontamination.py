@@ -113,6 +113,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_score: float = MI
     )
 
 
+def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that share no passage with ``benchmark``, with their own columns."""
+    key = F.xxhash64("doc_id", "text")
+    leaks = find_leaks(documents.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leak"))
+    return documents.join(leaks, key == F.col("leak"), "left_anti")
+
+
 def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents of the corpus that hold passages of its benchmark table, one row per pair."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -33,16 +33,21 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def prefix_sums(data: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Running polynomial hash of ``data`` and the factors that shift a part of it to the start.
+class RangeHashes:
+    """Hashes of any ranges of a sequence of 64-bit values, from one running polynomial sum."""
 
-    The hash of data[a:b] is mix((sums[b] - sums[a]) * back[a]).
-    """
-    n = len(data)
-    powers = np.cumprod(np.full(n, _BASE))
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((_FOLDED_VALUES if fold_case else _BYTE_VALUES)[data] * powers, out=sums[1:])
-    return sums, np.cumprod(np.full(n + 1, _INVERSE))
+    def __init__(self, values: np.ndarray) -> None:
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * np.cumprod(np.full(len(values), _BASE)), out=self.sums[1:])
+        self.back = np.cumprod(np.full(len(values) + 1, _INVERSE))
+
+    def __call__(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.back[starts])
+
+
+def byte_values(data: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """The value that stands for each byte in hashes."""
+    return (_FOLDED_VALUES if fold_case else _BYTE_VALUES)[data]
 
 
 class Words:
@@ -59,19 +64,21 @@ class Words:
         self.starts = np.flatnonzero(inside & (~before | first[:-1]))
         after = np.concatenate([inside[1:], [False]]) if len(data) else inside
         self.ends = np.flatnonzero(inside & (~after | first[1:])) + 1
-        sums, back = prefix_sums(data, fold_case)
-        self.hashes = mix((sums[self.ends] - sums[self.starts]) * back[self.starts])
+        self.hashes = RangeHashes(byte_values(data, fold_case))(self.starts, self.ends)
         #: Index of the first word of each text, plus the end.
         self.text_starts = np.searchsorted(self.starts, bounds)
         self.text = np.repeat(np.arange(len(texts)), np.diff(self.text_starts))
 
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Indices of the words that start a window of ``size`` words in one text, and its hashes."""
-        n = len(self.hashes) - size + 1
-        if n <= 0:
-            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        at = np.flatnonzero(self.text[:n] == self.text[size - 1 :])
+    def rolling(self, size: int) -> np.ndarray:
+        """Hash of the ``size`` words from each word on, also where they run into the next text."""
+        n = max(0, len(self.hashes) - size + 1)
         total = np.zeros(n, np.uint64)
         for i in range(size):
             total = total * _BASE + self.hashes[i : i + n]
-        return at, mix(total[at])
+        return mix(total)
+
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Indices of the words that start a window of ``size`` words in one text, and its hashes."""
+        hashes = self.rolling(size)
+        at = np.flatnonzero(self.text[: len(hashes)] == self.text[size - 1 :][: len(hashes)])
+        return at, hashes[at]

@@ -16,8 +16,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def steps(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each piece holds about ``STEP_BYTES`` of ``column`` at most.
+def steps(
+    batches: Iterator[pa.RecordBatch], column: str = "text", most: int = STEP_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each piece holds about ``most`` bytes of ``column``.
 
     Long texts then cost a worker the memory of one text, not of a whole batch of them.
     """
@@ -25,7 +27,7 @@ def steps(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[p
         sizes = pa.compute.binary_length(batch.column(batch.schema.get_field_index(column))).to_pylist()
         start, held = 0, 0
         for i, size in enumerate(sizes):
-            if held and held + (size or 0) > STEP_BYTES:
+            if held and held + (size or 0) > most:
                 yield batch.slice(start, i - start)
                 start, held = i, 0
             held += size or 0

@@ -40,9 +40,8 @@ def tempered_targets(cells: DataFrame, temperature: dict[str, float]) -> dict[st
     out = {}
     for name, power in temperature.items():
         sums = cells.groupBy(name).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("size"))
-        total = sums.agg(F.sum("size").alias("total"))
-        # The total is a single row, so this is a constant column and not a product of tables.
-        out[name] = sums.join(F.broadcast(total)).select(name, (F.col("size") / F.col("total")).alias("share"))
+        total = sums.agg(F.sum("size")).first()[0] or 1.0
+        out[name] = sums.select(name, (F.col("size") / total).alias("share"))
     return out
 
 

@@ -219,6 +219,13 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that are not predicted to be toxic, with their own columns."""
+    model = ToxicityModel.fit(training_texts(documents, labels))
+    scored = model.score(documents.select(F.struct(*(documents[c] for c in documents.columns)).alias("row"), "text"))
+    return scored.filter("score < 0.5").select("row.*")
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document of the corpus, learned from its labels table."""
     return score_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
