@@ -117,7 +117,7 @@ def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``documents`` that share no passage with ``benchmark``, with their own columns."""
     key = F.xxhash64("doc_id", "text")
     leaks = find_leaks(documents.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leak"))
-    return documents.join(leaks, key == F.col("leak"), "left_anti")
+    return documents.join(leaks, key == leaks["leak"], "left_anti")
 
 
 def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

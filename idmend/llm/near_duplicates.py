@@ -151,7 +151,7 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """``doc_id, class_id`` for each row of ``documents`` (doc_id, text); the class is its smallest doc_id.
 
-    Case and white space do not matter. Null and blank texts form one class. Rows with a null
+    The case of A to Z and white space do not matter. Null and blank texts form one class. Rows with a null
     doc_id are classed by their text, and name a class only when it has no other id.
     """
     run = new_run_dir(documents.sparkSession, "near-duplicates")
@@ -207,7 +207,7 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """
     first = near_duplicate_classes(documents).filter(F.col("doc_id").eqNullSafe(F.col("class_id")))
     first = first.select(F.col("doc_id").alias("first_id")).distinct()
-    kept = documents.join(first, documents["doc_id"].eqNullSafe(F.col("first_id")), "left_semi")
+    kept = documents.join(first, documents["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
     return kept.dropDuplicates(["doc_id", "text"])
 
 
