@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from idmend.llm.hashing import Words, mix
 from idmend.llm.inputs import read_table, steps
-from idmend.llm.sketches import sketch
+from idmend.llm.sketches import bin_minima, sketch
 from idmend.operators.components import link_components
 from idmend.session import new_run_dir
 from idmend.sources.tables import materialize
@@ -34,6 +34,9 @@ BANDS, ROWS = 20, 4
 #: Pairs are verified when their sketches agree in this share of registers: 2.7 standard
 #: deviations below the similarity that counts.
 LIKELY = 0.68
+#: Of these pairs, those whose bin minima agree to this share are verified: more than three
+#: standard deviations below the similarity that counts.
+BINS, CLOSE = 512, 0.74
 #: Nodes of a bucket that are compared with each other at a time.
 BLOCK = 256
 _SEED = np.arange(1, ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -75,6 +78,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, text, shingles, counts = shingle_sets(batch.column(1))
         made = sketch(text, shingles, 1 + np.log(counts), len(keys), BANDS * ROWS)
         bands = mix((made.reshape(-1, BANDS, ROWS) * _SEED).sum(2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+        minima = bin_minima(text, shingles, len(keys), BINS)
         filled = np.bincount(text, minlength=len(keys)) > 0
         bounds = np.concatenate([[0], np.cumsum(filled * BANDS)]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
@@ -83,8 +87,9 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(keys.view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(bands[filled].ravel().view(np.int64))),
                 _binaries(made.astype(np.uint32).ravel(), np.full(len(keys), BANDS * ROWS)),
+                _binaries(minima.ravel(), np.full(len(keys), BINS)),
             ],
-            ["doc_id", "node", "bands", "sketch"],
+            ["doc_id", "node", "bands", "sketch", "minima"],
         )
 
 
@@ -125,9 +130,10 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         np.array([r["node"] for r in held]),
                         np.array([r["group"] for r in held]),
                         np.frombuffer(b"".join(r["sketch"] for r in held), np.uint32).reshape(len(held), BANDS, ROWS),
+                        np.frombuffer(b"".join(r["minima"] for r in held), np.uint8).reshape(len(held), BINS),
                     )
                 )
-            (a, group_a, made_a), (b, group_b, made_b) = sides
+            (a, group_a, made_a, minima_a), (b, group_b, made_b, minima_b) = sides
             found_a, found_b = [], []
             for i in range(len(a)):
                 equal = made_a[i] == made_b
@@ -135,8 +141,11 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 good &= equal.all(axis=2).argmax(axis=1) == row["band"]
                 if row["same"]:
                     good &= b > a[i]
+                good = np.flatnonzero(good)
+                x, y = minima_a[i], minima_b[good]
+                good = good[((x == y) & (x > 0)).sum(axis=1) >= CLOSE * ((x > 0) | (y > 0)).sum(axis=1)]
                 found_b.append(b[good])
-                found_a.append(np.full(good.sum(), a[i]))
+                found_a.append(np.full(len(good), a[i]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(found_a), pa.int64()), pa.array(np.concatenate(found_b), pa.int64())], ["a", "b"]
             )
@@ -155,7 +164,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     doc_id are classed by their text, and name a class only when it has no other id.
     """
     run = new_run_dir(documents.sparkSession, "near-duplicates")
-    schema = "doc_id long, node long, bands array<long>, sketch binary"
+    schema = "doc_id long, node long, bands array<long>, sketch binary, minima binary"
     made = materialize(documents.select("doc_id", "text").mapInArrow(_sketches, schema), f"{run}/sketches")
 
     placed = made.select("node", F.posexplode("bands").alias("band", "bucket")).distinct()
@@ -178,24 +187,30 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     grouped = placed.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     grouped = materialize(grouped, f"{run}/groups")
     mixed = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    one_each = made.select("node", "sketch").join(met.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    one_each = made.select("node", "sketch", "minima").join(met.select("node"), "node", "left_semi").dropDuplicates(["node"])
     blocks = (
         grouped.join(mixed.select("bucket"), "bucket", "left_semi")
         .join(one_each, "node")
         .withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)))
         .groupBy("bucket", "band", "block")
-        .agg(F.collect_list(F.struct("node", "group", "sketch")).alias("held"))
+        .agg(F.collect_list(F.struct("node", "group", "sketch", "minima")).alias("held"))
     )
     blocks = materialize(blocks, f"{run}/blocks")
     x = blocks.select("bucket", "band", F.col("block").alias("i"), F.col("held").alias("x"))
     y = blocks.select("bucket", F.col("block").alias("j"), F.col("held").alias("y"))
     across = x.join(y, "bucket").filter("i <= j").select("band", F.expr("i = j").alias("same"), "x", "y")
     rest = materialize(across.mapInArrow(_likely, "a long, b long"), f"{run}/rest")
-    links = links.unionByName(_verify(rest, sets))
 
-    groups = materialize(link_components(links), f"{run}/classes")
-    members = made.select("doc_id", "node").join(groups, "node", "left")
-    members = members.select("doc_id", F.coalesce("component", "node").alias("group"))
+    # The groups are settled, so these links join groups, not nodes.
+    group_of = groups.select("node", F.col("component").alias("group"))
+    joined = _verify(rest, sets)
+    for end in ("a", "b"):
+        named = joined.join(group_of, F.col(end) == F.col("node"), "left").withColumn(end, F.coalesce("group", end))
+        joined = named.select("a", "b")
+    merged = link_components(joined).select(F.col("node").alias("group"), F.col("component").alias("whole"))
+    members = made.select("doc_id", "node").join(group_of, "node", "left")
+    members = members.select("doc_id", F.coalesce("group", "node").alias("group")).join(merged, "group", "left")
+    members = members.select("doc_id", F.coalesce("whole", "group").alias("group"))
     names = members.groupBy("group").agg(F.min("doc_id").alias("class_id"))
     return members.join(names, "group").select("doc_id", "class_id")
 

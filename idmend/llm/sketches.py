@@ -1,4 +1,4 @@
-"""ProbMinHash sketches of weighted sets, computed for many sets at once."""
+"""Sketches of sets, computed for many sets at once: ProbMinHash, and the minima of hash bins."""
 
 from __future__ import annotations
 
@@ -38,3 +38,16 @@ def sketch(sets: np.ndarray, elements: np.ndarray, weights: np.ndarray, count: i
         going = time < latest[sets]
         sets, elements, weights, time = sets[going], elements[going], weights[going], time[going]
     return winner.reshape(count, size)
+
+
+def bin_minima(sets: np.ndarray, elements: np.ndarray, count: int, bins: int) -> np.ndarray:
+    """One byte for each of ``bins`` (a power of two) bins of ``count`` sets: its least element's; 0 if empty.
+
+    Of the bins that two sets do not both leave empty, the share of equal ones estimates their
+    Jaccard similarity, almost exactly for sets with fewer elements than bins.
+    """
+    hashes = mix(elements + _STEP)
+    least = np.full(count * bins, np.iinfo(np.uint64).max)
+    np.minimum.at(least, sets * bins + (hashes % np.uint64(bins)).astype(np.int64), hashes)
+    filled = least < np.iinfo(np.uint64).max
+    return np.where(filled, 1 + (least >> np.uint64(20)) % np.uint64(255), 0).astype(np.uint8).reshape(count, bins)
