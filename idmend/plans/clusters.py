@@ -7,7 +7,7 @@ never link. Clusters are the connected components of these links, named by their
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from idmend.functions import qualifies, usable
 from idmend.operators.classify import classify
@@ -27,13 +27,17 @@ LINK_PAIRS = (
 
 
 def link_edges(snapshot: DataFrame) -> DataFrame:
-    """Record - key value edges; key values are tagged by kind, pairs joined by a separator."""
+    """Record - key value edges; a key value is its kind and one or two column values."""
+
+    def key(kind: str, first: str, second: Column):
+        return F.struct(F.lit(kind).alias("kind"), F.col(first).alias("first"), second.alias("second"))
+
     keys = [
-        F.when(qualifies("national_id"), F.concat(F.lit("nid\u0000"), F.col("national_id"))),
-        F.when(qualifies("personal_code"), F.concat(F.lit("code\u0000"), F.col("personal_code"))),
+        F.when(qualifies("national_id"), key("nid", "national_id", F.lit(""))),
+        F.when(qualifies("personal_code"), key("code", "personal_code", F.lit(""))),
     ]
     for tag, a, b in LINK_PAIRS:
-        keys.append(F.when(usable(a) & usable(b), F.concat_ws("\u0000", F.lit(tag), F.col(a), F.col(b))))
+        keys.append(F.when(usable(a) & usable(b), key(tag, a, F.col(b))))
     return snapshot.select("pk", F.explode(F.array(*keys)).alias("key")).filter(F.col("key").isNotNull())
 
 

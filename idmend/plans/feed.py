@@ -165,8 +165,9 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "change_id",
         "valid_from",
         "valid_to",
-        "name",
-        "national_id",
+        # A delete leaves no values, whatever the feed delivers with it.
+        F.when(F.col("op") != "D", F.col("name")).alias("name"),
+        F.when(F.col("op") != "D", F.col("national_id")).alias("national_id"),
         (F.col("_last") & (F.col("op") != "D")).alias("is_current"),
     )
     path = f"{new_run_dir(spark, 'history')}/history"

@@ -154,8 +154,8 @@ def id_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     nid = F.col("national_id")
     fmt = (
         F.when(nid == "", F.lit("empty"))
-        .when(nid.rlike("^[0-9]+$"), F.lit("ascii_digits"))
-        .when(nid.rlike("^\\p{Nd}+$"), F.lit("other_digits"))
+        .when(nid.rlike(r"^[0-9]+\z"), F.lit("ascii_digits"))
+        .when(nid.rlike(r"^\p{Nd}+\z"), F.lit("other_digits"))
         .when(nid.rlike(_white_space_class()), F.lit("has_space"))
         .otherwise(F.lit("other"))
     )

@@ -241,24 +241,28 @@ def natural_personal_code_backfill(spark: SparkSession, data_dir: str) -> DataFr
     ).filled()
 
 
-def backfill_to_fixpoint(spark: SparkSession, data_dir: str, max_rounds: int = 50) -> DataFrame:
+def fill_to_fixpoint(snapshot: DataFrame) -> DataFrame:
     """Repeat both corrected jobs, filled records donating in the next round, until none fills.
 
-    Each round's table is written before the next round reads it, so lineage stays one
-    round deep. ``max_rounds`` only guards against a defect: every round fills at least one
-    new recipient, so the rounds end on their own.
+    Every round but the last fills a recipient, so the rounds end. From the second on, only the
+    recipients still open meet only the records just filled: all other donors have failed them.
+    Each round's table is written before the next round reads it.
     """
+    spark = snapshot.sparkSession
     root = new_run_dir(spark, "fixpoint")
-    table = materialize(inputs.snapshot(spark, data_dir), f"{root}/round=0")
-    found = []
-    for n in range(1, max_rounds + 1):
+    table, found = materialize(snapshot, f"{root}/round=0"), []
+    while True:
+        n = len(found) + 1
         runs = [run_backfill(spark, table, p, STRICT, run_dir=f"{root}/runs/{n}/{p.name}", report=False) for p in PIPELINES]
         filled = _union([r.filled().withColumn("job", F.lit(r.pipeline.name)) for r in runs]).withColumn("round", F.lit(n))
-        filled = materialize(filled, f"{root}/filled/round={n}")
-        if filled.limit(1).count() == 0:
-            break
-        found.append(filled)
-        table = materialize(apply_proposals(table, filled).drop("backfilled"), f"{root}/round={n}")
-    if not found:
-        return spark.createDataFrame([], "pk bigint, national_id string, how string, stage int, job string, round int")
-    return _union(found).select("pk", "national_id", "how", "stage", "job", "round")
+        found.append(materialize(filled, f"{root}/filled/round={n}"))
+        if found[-1].isEmpty():
+            return _union(found).select("pk", "national_id", "how", "stage", "job", "round")
+        donors = apply_proposals(table, found[-1]).filter("backfilled").drop("backfilled")
+        still_open = table.join(_union([r.unresolved().select("pk") for r in runs]), "pk", "left_semi")
+        table = materialize(donors.unionByName(still_open), f"{root}/round={n}")
+
+
+def backfill_to_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposals of both corrected jobs, repeated until a round fills nothing."""
+    return fill_to_fixpoint(inputs.snapshot(spark, data_dir))

@@ -11,18 +11,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from idmend.schema import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA, conform
+from idmend.schema import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA, SchemaError, conform
 from idmend.sources.tables import write_parquet
 
 _VALUE_COLUMNS = CUSTOMER_COLUMNS[1:]
 
 
-def read_customers(spark: SparkSession, path: str) -> DataFrame:
+def read_customers(spark: SparkSession, path: str, columns: dict[str, str] | None = None) -> DataFrame:
     """Read a customer table stored as Parquet, projected and type-checked.
 
-    Only the fourteen columns are read (the projection reaches the scan).
+    ``columns`` maps our column names to the source's where they differ. Only the fourteen
+    columns are read (the projection reaches the scan).
     """
-    return conform(spark.read.parquet(path), CUSTOMER_SCHEMA)
+    source, names = spark.read.parquet(path), columns or {}
+    absent = [n for n in names.values() if n not in source.columns]
+    if absent:
+        raise SchemaError(f"missing columns: {', '.join(absent)}")
+    found = [c for c in CUSTOMER_COLUMNS if names.get(c, c) in source.columns]
+    return conform(source.select(*(source[f"`{names.get(c, c)}`"].alias(c) for c in found)), CUSTOMER_SCHEMA)
 
 
 def read_customers_jdbc(
@@ -33,21 +39,25 @@ def read_customers_jdbc(
     num_partitions: int,
     lower_bound: int | None = None,
     upper_bound: int | None = None,
+    column_names: dict[str, str] | None = None,
 ) -> DataFrame:
     """Read a customer table from a relational database in ``pk`` ranges, in parallel.
 
     Spark issues ``num_partitions`` queries, each for one stride of ``pk`` between the bounds
     (rows outside them land in the first and last ranges, so none is lost). When the bounds
-    are not given they are fetched with one small ``min``/``max`` query. Connection details
-    always come from the caller.
+    are not given they are fetched with one small ``min``/``max`` query. ``column_names`` maps
+    our column names to the table's where they differ, quoted as the database wants them.
+    Connection details always come from the caller.
     """
+    names = column_names or {}
+    key = names.get("pk", "pk")
     if lower_bound is None or upper_bound is None:
         bounds = spark.read.jdbc(
-            url, f"(SELECT MIN(pk) AS lo, MAX(pk) AS hi FROM {table}) bounds", properties=properties
+            url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) bounds", properties=properties
         ).first()
         lower_bound = int(bounds[0] or 0) if lower_bound is None else lower_bound
         upper_bound = int(bounds[1] or 0) if upper_bound is None else upper_bound
-    columns = ", ".join(CUSTOMER_COLUMNS)
+    columns = ", ".join(f"{names[c]} AS {c}" if c in names else c for c in CUSTOMER_COLUMNS)
     source = spark.read.jdbc(
         url,
         f"(SELECT {columns} FROM {table}) customers",

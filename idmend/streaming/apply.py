@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from idmend.schema import CUSTOMER_COLUMNS
 from idmend.session import new_run_dir
 from idmend.sources.tables import is_complete, list_dirs, write_parquet
-from idmend.streaming.source import DEFAULT_LATENESS, change_stream, distinct_changes, run_to_end
+from idmend.streaming.source import change_stream, run_to_end
 
 _VALUES = list(CUSTOMER_COLUMNS[1:])
 _STATE = ["pk", *_VALUES, "op", "changed_at", "change_id", "in_snapshot", "inserted"]
@@ -80,7 +80,6 @@ def apply_change_stream(
     source: str,
     table_path: str,
     checkpoint_path: str,
-    lateness: str = DEFAULT_LATENESS,
     max_files_per_trigger: int | None = None,
     on_batch=None,
 ) -> DataFrame:
@@ -103,7 +102,8 @@ def apply_change_stream(
         if on_batch is not None:
             on_batch(old, spark.read.parquet(target), batch, batch_id)
 
-    stream = distinct_changes(change_stream(spark, source, max_files_per_trigger), lateness)
+    # Repeated changes need no filter: merging one again changes nothing.
+    stream = change_stream(spark, source, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_path)

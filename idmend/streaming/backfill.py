@@ -21,7 +21,6 @@ from idmend.plans.backfill import PIPELINES, STRICT, run_backfill, strict_rules
 from idmend.session import new_run_dir
 from idmend.sources.tables import is_complete, write_parquet
 from idmend.streaming.apply import apply_change_stream, current_view, latest_version
-from idmend.streaming.source import DEFAULT_LATENESS
 
 PROPOSAL_COLUMNS = ["pk", "national_id", "how", "stage", "job"]
 
@@ -69,7 +68,6 @@ def stream_proposals(
     snapshot: DataFrame,
     source: str,
     root: str,
-    lateness: str = DEFAULT_LATENESS,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Follow the change stream, keeping the corrected proposals at ``root/proposals`` current."""
@@ -90,7 +88,7 @@ def stream_proposals(
         write_parquet(kept.unionByName(fresh), target)
 
     apply_change_stream(
-        spark, snapshot, source, f"{root}/customers", f"{root}/checkpoint", lateness, max_files_per_trigger, on_batch
+        spark, snapshot, source, f"{root}/customers", f"{root}/checkpoint", max_files_per_trigger, on_batch
     )
     return spark.read.parquet(f"{proposals}/v={latest_version(spark, proposals)}")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from idmend.functions import utc_day
 from idmend.session import new_run_dir
 from idmend.sources.tables import exists
-from idmend.streaming.source import DEFAULT_LATENESS, change_stream, distinct_changes, run_to_end
+from idmend.streaming.source import change_stream, run_to_end
 
 
 def maintain_daily_counts(
@@ -15,33 +15,33 @@ def maintain_daily_counts(
     source: str,
     table_path: str,
     checkpoint_path: str,
-    lateness: str = DEFAULT_LATENESS,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep ``day, op, changes, records`` up to date as changes, late ones too, arrive.
 
-    Each batch writes its per ``(day, op, pk)`` counts under its batch id, then recounts only
-    the days it touched and overwrites those day partitions of the result. A day stays open
-    to late changes for as long as they come; replaying a batch gives the same table.
+    Each batch writes the keys of its changes by day under its batch id, then recounts only the
+    days it touched and overwrites those day partitions of the result. A change counts once,
+    however often it is delivered. A day stays open to late changes for as long as they come;
+    replaying a batch gives the same table.
     """
     contributions = f"{table_path}/_contributions"
     result = f"{table_path}/daily"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        per_pk = batch.groupBy(utc_day("changed_at").alias("day"), "op", "pk").agg(F.count(F.lit(1)).alias("n"))
-        per_pk.write.mode("overwrite").parquet(f"{contributions}/batch_id={batch_id}")
-        # The days one batch touches are few (the feed is at most days late), so they are
-        # collected as a bounded list to prune the recount.
-        days = [r["day"] for r in per_pk.select("day").distinct().collect()]
+        keys = batch.select(utc_day("changed_at").alias("day"), "op", "pk", "change_id").distinct()
+        keys.write.mode("overwrite").partitionBy("day").parquet(f"{contributions}/batch_id={batch_id}")
+        # One value per calendar day that the batch touches; they prune the folders to recount.
+        days = [r["day"] for r in batch.select(utc_day("changed_at").alias("day")).distinct().collect()]
         if not days:
             return
-        touched = spark.read.parquet(contributions).filter(F.col("day").isin(days))
+        schema = "op string, pk bigint, change_id bigint, batch_id bigint, day date"
+        touched = spark.read.schema(schema).parquet(contributions).filter(F.col("day").isin(days))
         counts = touched.groupBy("day", "op").agg(
-            F.sum("n").cast("bigint").alias("changes"), F.count_distinct("pk").alias("records")
+            F.count_distinct("change_id").alias("changes"), F.count_distinct("pk").alias("records")
         )
         counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(result)
 
-    stream = distinct_changes(change_stream(spark, source, max_files_per_trigger), lateness)
+    stream = change_stream(spark, source, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_path)

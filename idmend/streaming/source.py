@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from idmend.schema import CHANGE_SCHEMA
 
-# Changes reach the feed at most this late; redelivery de-duplication keeps state this long.
-DEFAULT_LATENESS = "10 days"
-
 
 def change_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving change files (a landing folder or a glob of Parquet files) as a stream.
@@ -22,15 +19,6 @@ def change_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def distinct_changes(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """The stream with each ``change_id`` once.
-
-    Redelivered copies are identical rows, so they share ``received_at``; the state of the
-    de-duplication is dropped once the watermark on ``received_at`` passes.
-    """
-    return stream.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["change_id"])
-
-
 def run_to_end(query) -> None:
     """Wait for an available-now query and surface its failure, if any."""
     query.awaitTermination()
