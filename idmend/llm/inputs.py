@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 #: Bytes of text that one step of a worker holds at a time; a longer single text is a step of its own.
-STEP_BYTES = 8 << 20
+STEP_BYTES = 2 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from idmend.llm.hashing import Words, mix
 from idmend.llm.inputs import read_table, steps
+from idmend.llm.scratch import Scratch
 from idmend.llm.sketches import bin_minima, sketch
 from idmend.operators.components import link_components
 from idmend.session import new_run_dir
@@ -163,13 +164,13 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     The case of A to Z and white space do not matter. Null and blank texts form one class. Rows with a null
     doc_id are classed by their text, and name a class only when it has no other id.
     """
-    run = new_run_dir(documents.sparkSession, "near-duplicates")
+    scratch = Scratch(documents.sparkSession, "near-duplicates")
     schema = "doc_id long, node long, bands array<long>, sketch binary, minima binary"
-    made = materialize(documents.select("doc_id", "text").mapInArrow(_sketches, schema), f"{run}/sketches")
+    made = scratch.write(documents.select("doc_id", "text").mapInArrow(_sketches, schema), "sketches")
 
     placed = made.select("node", F.posexplode("bands").alias("band", "bucket")).distinct()
     sizes = placed.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
-    placed = materialize(placed.join(sizes, "bucket"), f"{run}/buckets")
+    placed = scratch.write(placed.join(sizes, "bucket"), "buckets")
     met = placed.groupBy("node").agg(F.sum("size").alias("met"))
     ranked = placed.join(met, "node")
     leaders = ranked.groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("first"))
@@ -180,12 +181,12 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     wanted = made.join(met.select("node"), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("id"))
     texts = documents.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
     sets = texts.select("text").mapInArrow(_sets, "node long, shingles binary").join(wanted.select("node"), "node", "left_semi")
-    sets = materialize(sets.dropDuplicates(["node"]), f"{run}/sets")
-    links = materialize(_verify(stars, sets), f"{run}/links")
+    sets = scratch.write(sets.dropDuplicates(["node"]), "sets")
+    links = scratch.write(_verify(stars, sets), "links")
 
     groups = link_components(links)
     grouped = placed.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
-    grouped = materialize(grouped, f"{run}/groups")
+    grouped = scratch.write(grouped, "groups")
     mixed = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
     one_each = made.select("node", "sketch", "minima").join(met.select("node"), "node", "left_semi").dropDuplicates(["node"])
     blocks = (
@@ -195,11 +196,11 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         .groupBy("bucket", "band", "block")
         .agg(F.collect_list(F.struct("node", "group", "sketch", "minima")).alias("held"))
     )
-    blocks = materialize(blocks, f"{run}/blocks")
+    blocks = scratch.write(blocks, "blocks")
     x = blocks.select("bucket", "band", F.col("block").alias("i"), F.col("held").alias("x"))
     y = blocks.select("bucket", F.col("block").alias("j"), F.col("held").alias("y"))
     across = x.join(y, "bucket").filter("i <= j").select("band", F.expr("i = j").alias("same"), "x", "y")
-    rest = materialize(across.mapInArrow(_likely, "a long, b long"), f"{run}/rest")
+    rest = scratch.write(across.mapInArrow(_likely, "a long, b long"), "rest")
 
     # The groups are settled, so these links join groups, not nodes.
     group_of = groups.select("node", F.col("component").alias("group"))
@@ -212,7 +213,11 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     members = members.select("doc_id", F.coalesce("group", "node").alias("group")).join(merged, "group", "left")
     members = members.select("doc_id", F.coalesce("whole", "group").alias("group"))
     names = members.groupBy("group").agg(F.min("doc_id").alias("class_id"))
-    return members.join(names, "group").select("doc_id", "class_id")
+    # The sketches and shingles take much more room than the classes, which are written first.
+    classes = members.join(names, "group").select("doc_id", "class_id")
+    classes = materialize(classes, new_run_dir(documents.sparkSession, "near-duplicate-classes"))
+    scratch.remove()
+    return classes
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:

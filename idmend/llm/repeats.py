@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from idmend.llm.hashing import RangeHashes, Words, byte_values, text_bytes
 from idmend.llm.inputs import steps
-from idmend.session import new_run_dir
+from idmend.llm.scratch import Scratch
 
 #: Bytes of text in a block, and of text for each task that owns anchors.
 BLOCK_BYTES = 2 << 20
@@ -127,11 +127,6 @@ def _shared_anchors(messages: pa.Table) -> pa.Table:
     )
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _with_fields(schema: StructType, before: str, after: str) -> StructType:
     """``schema`` with the fields of two DDL strings around it."""
     first = StructType.fromDDL(before).fields if before else []
@@ -148,16 +143,17 @@ class Repeats:
 
     def __init__(self, documents: DataFrame, windows: Windows) -> None:
         self.windows = windows
-        self.path = new_run_dir(documents.sparkSession, "repeats")
+        self.scratch = Scratch(documents.sparkSession, "repeats")
         self.columns = documents.columns
         size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         owners = max(16, size // BYTES_PER_OWNER)
         rest = [documents[c] for c in documents.columns if c not in ("doc_id", "text")]
         packed = documents.select("doc_id", "text", F.struct(F.lit(0).alias("__"), *rest).alias("rest"))
-        dealt = _write(self._deal(packed, owners), f"{self.path}/blocks")
+        dealt = self.scratch.write(self._deal(packed, owners), "blocks")
         messages = dealt.select(F.expr("shiftright(row, 14)").alias("block"), F.inline("messages"))
         answers = messages.groupBy("owner").applyInArrow(_shared_anchors, "block long, owner int, shared binary")
-        self.texts = _write(self._mark(dealt.drop("messages"), answers, owners), f"{self.path}/texts")
+        self.texts = self.scratch.write(self._mark(dealt.drop("messages"), answers, owners), "texts")
+        self.scratch.remove("blocks")
         self.runs = self.texts.select("row", "doc_id", F.inline("runs"))
 
     def _deal(self, packed: DataFrame, owners: int) -> DataFrame:
@@ -218,14 +214,14 @@ class Repeats:
         )
         owned = owned.filter("low < high or first is not null")
         met = self.runs.join(owned, "anchor")
-        met = _write(met.filter("low < high or doc_id > first"), f"{self.path}/met")
+        met = self.scratch.write(met.filter("low < high or doc_id > first"), "met")
         settled = met.filter("low = high").select("row", "at", "windows")
         open_runs = met.filter("low < high").groupBy("row").agg(
             F.collect_list(F.struct("at", "windows", "anchor", "digest")).alias("open")
         )
         joined = self.texts.select("row", "doc_id", "text").join(open_runs, "row")
         schema = "row long, doc_id long, at int, windows int, anchor long, digest long, content binary"
-        return settled, _write(joined.mapInArrow(self._contents(), schema), f"{self.path}/open")
+        return settled, self.scratch.write(joined.mapInArrow(self._contents(), schema), "open")
 
     def _contents(self):
         windows = self.windows
