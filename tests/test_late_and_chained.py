@@ -1,29 +1,17 @@
 """Late changes, chains of links and fills, deletes with values, and tables with other column names."""
 
-import datetime as dt
-
+from fixtures import change, customers
 from pyspark.sql import functions as F
 
 from idmend.operators.components import link_components
 from idmend.plans import clusters, feed, profiles, proposals
-from idmend.schema import CHANGE_SCHEMA, CUSTOMER_COLUMNS, CUSTOMER_SCHEMA
+from idmend.schema import CHANGE_SCHEMA
 from idmend.sources.customers import read_customers
 from idmend.streaming.apply import apply_change_stream
 from idmend.streaming.daily_counts import maintain_daily_counts
 from idmend.streaming.ingest import ingest_changes
 
 
-def customers(spark, *rows):
-    """Records from dictionaries; columns that are not named are null."""
-    return spark.createDataFrame([tuple(r.get(c) for c in CUSTOMER_COLUMNS) for r in rows], CUSTOMER_SCHEMA)
-
-
-def change(i, pk, day, op="U", **values):
-    at = dt.datetime(2024, 1, 1) + dt.timedelta(days=day)
-    held = {"change_id": i, "pk": pk, "op": op, "changed_at": at, "received_at": at} | values
-    return tuple(held.get(f.name) for f in CHANGE_SCHEMA.fields)
-
-
 def land(spark, landing, *rows):
     spark.createDataFrame(rows, CHANGE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
 
