@@ -210,9 +210,14 @@ class Repeats:
         run, or its words joined by one space.
         """
         owned = self.runs.groupBy("anchor").agg(
-            F.min("digest").alias("low"), F.max("digest").alias("high"), F.min("doc_id").alias("first")
+            F.min("digest").alias("low"),
+            F.max("digest").alias("high"),
+            F.min("doc_id").alias("first"),
+            F.max("doc_id").alias("last"),
         )
-        owned = owned.filter("low < high or first is not null")
+        # Written first, so that the join below reads plain shuffles: adaptive execution can then
+        # split the runs of an anchor that very many documents share over several tasks.
+        owned = self.scratch.write(owned.filter("first < last").drop("last"), "owned")
         met = self.runs.join(owned, "anchor")
         met = self.scratch.write(met.filter("low < high or doc_id > first"), "met")
         settled = met.filter("low = high").select("row", "at", "windows")
