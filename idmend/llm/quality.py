@@ -1,9 +1,8 @@
 """Quality rules: per-document counts, and removal of lines that a host repeats over many documents.
 
 A line counts as common on a host when it stands in more than ``max_documents`` of the host's
-documents and next to more than ``max_documents`` different pairs of neighbouring lines. The
-second test tells boilerplate from copied documents: a copied document brings its neighbours
-along, and copies are the business of de-duplication, not of this filter.
+documents, whatever stands around it: menus and footers of several lines go as a whole. So do the
+lines of a text that a host has more than ``max_documents`` copies of; de-duplicate first to keep one.
 """
 
 from __future__ import annotations
@@ -30,9 +29,9 @@ _DIGITS = re.compile(r"\d+")
 
 _MEASURED = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "lines array<struct<line:long,setting:long,words:int>>"
+    "lines array<struct<line:long,words:int>>"
 )
-_LINES = pa.list_(pa.struct([("line", pa.int64()), ("setting", pa.int64()), ("words", pa.int32())]))
+_LINES = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int32())]))
 
 
 def line_key(host: str | None, line: str) -> int:
@@ -57,22 +56,20 @@ def repeated_words(words: list[bytes]) -> int:
 
 
 def measure_text(text: str | None, host: str | None) -> tuple:
-    """The counts of one text and its distinct lines: (key, neighbours' key, words in all copies)."""
+    """The counts of one text and its distinct lines: (key, words in all copies)."""
     text = text or ""
     words = text.encode().split()
     lines = [x for x in text.split("\n") if x.strip(WORD_BREAKS)]
-    keys = [line_key(host, x) for x in lines]
-    found: dict[int, list[int]] = {}
-    for i, (key, line) in enumerate(zip(keys, lines)):
-        around = hash((keys[i - 1] if i else 0, keys[i + 1] if i + 1 < len(keys) else 0))
-        found.setdefault(key, [around, 0])[1] += len(line.encode().split())
+    found: Counter[int] = Counter()
+    for line in lines:
+        found[line_key(host, line)] += len(line.encode().split())
     return (
         len(words),
         len(text) - sum(map(text.count, WORD_BREAKS)),
         sum(map(text.count, SYMBOLS)),
         len(lines) - len(set(lines)),
         repeated_words(words),
-        [{"line": k, "setting": s, "words": n} for k, (s, n) in found.items()],
+        [{"line": k, "words": n} for k, n in found.items()],
     )
 
 
@@ -96,7 +93,8 @@ def apply_quality_rules(
     ``common_lines`` holds the keys of the lines to remove, ``n_common_words`` their words;
     ``kept`` is false for failed documents and for those that lose more than
     ``max_removed_share`` of their words. A null text has no words; a null source is a host of
-    its own; repeated rows and null doc_ids are judged row by row. Other columns are ignored.
+    its own; repeated rows and null doc_ids are judged row by row, but rows with the same doc_id
+    count as one document of their host. Other columns are ignored.
     """
     spark = documents.sparkSession
     measured = documents.select("doc_id", "text", "source").mapInArrow(_measure, _MEASURED)
@@ -105,15 +103,10 @@ def apply_quality_rules(
     measured = materialize(
         measured.withColumn("row", F.monotonically_increasing_id()), new_run_dir(spark, "quality")
     )
-    lines = measured.select("row", F.inline("lines"))
-    common = (
-        lines.groupBy("line", "setting")
-        .agg(F.count("*").alias("n"))
-        .groupBy("line")
-        .agg(F.sum("n").alias("documents"), F.count("*").alias("settings"))
-        .filter((F.col("documents") > max_documents) & (F.col("settings") > max_documents))
-        .select("line")
-    )
+    lines = measured.select("row", "doc_id", F.inline("lines"))
+    # Repeated rows are one document; each row without a doc_id is one of its own.
+    stands_in = F.count_distinct("doc_id") + F.count_if(F.col("doc_id").isNull())
+    common = lines.groupBy("line").agg(stands_in.alias("documents")).filter(F.col("documents") > max_documents).select("line")
     losses = (
         lines.join(common, "line")
         .groupBy("row")

@@ -72,6 +72,29 @@ def test_common_lines_go(spark):
     assert all(footer in cleaned[100 + i] for i in range(5))
 
 
+def test_fixed_blocks_of_common_lines_go_whole(spark):
+    menu = [f"{x} and all that belongs to it" for x in ("Home", "News", "Shop")]
+    footer = [f"Paragraph {c} of the terms that every page ends with" for c in "abcdefghij"]
+    rows = [(i, "\n".join([*menu, prose(150, i), *footer]), "shop") for i in range(21)]
+    # Mostly boilerplate: little is left of these pages.
+    rows += [(100 + i, "\n".join([*menu, prose(12, f"short{i}"), *footer]), "shop") for i in range(3)]
+    # Twenty documents are not enough, however often their rows are repeated.
+    rows += [(200 + i % 20, "\n".join([*menu, prose(150, i % 20)]), "few") for i in range(40)]
+    # Without a doc_id each row is a document.
+    rows += [(None, "\n".join([*menu, prose(150, f"n{i}")]), "unnamed") for i in range(21)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    verdicts = apply_quality_rules(docs).cache()
+    common = {(r.doc_id, len(r.common_lines), r.kept) for r in verdicts.collect()}
+    assert common == (
+        {(i, 13, True) for i in range(21)}
+        | {(100 + i, 13, False) for i in range(3)}
+        | {(200 + i, 0, True) for i in range(20)}
+        | {(None, 3, True)}
+    )
+    cleaned = {r.doc_id: r.text for r in remove_common_lines(docs.filter("doc_id < 200"), verdicts.filter("doc_id < 200")).collect()}
+    assert cleaned == {i: prose(150, i) for i in range(21)}
+
+
 def test_archives_round_trip(spark):
     html = ["<p>one</p>", "<p>one</p>", None, "", "ä\r\n\r\nWARC/1.1\r\n\r\n", "<p>two</p>\n", "<p>one</p>", "x\r\n\r\n" * 3, "\x00\x1f"]
     rows = [(i * 3, None if i == 5 else f"http://a.example/ {i}\r\nX: y", h, 1) for i, h in enumerate(html)]
