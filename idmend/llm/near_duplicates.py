@@ -6,7 +6,8 @@
    leader only, the node that meets most others, which settles groups of copies of one text at
    a cost in proportion to their size.
 3. Buckets that still hold several groups are finished exactly: blocks of their nodes are
-   compared by sketch across the groups, and likely pairs by their shingles.
+   compared across the groups by the minima of hashed shingles, and by their shingles unless
+   these minima rule out that they are similar.
 
 Documents are in one class when a chain of pairs with a Jaccard similarity of at least 0.8
 connects them.
@@ -30,14 +31,11 @@ from idmend.sources.tables import materialize
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: A pair with similarity 0.8 agrees in at least one band with probability 0.99997.
+#: A pair whose sketches have similarity 0.8 agrees in at least one band with probability 0.99997.
 BANDS, ROWS = 20, 4
-#: Pairs are verified when their sketches agree in this share of registers: 2.7 standard
-#: deviations below the similarity that counts.
-LIKELY = 0.68
-#: Of these pairs, those whose bin minima agree to this share are verified: more than three
-#: standard deviations below the similarity that counts.
-BINS, CLOSE = 512, 0.74
+#: Pairs are verified when this share of their bin minima agrees, or one less. That leaves out a
+#: pair with similarity 0.8 with a probability of at most 0.00002, whatever the size of its texts.
+BINS, CLOSE = 512, 0.725
 #: Nodes of a bucket that are compared with each other at a time.
 BLOCK = 256
 _SEED = np.arange(1, ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -117,9 +115,10 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of two blocks, from different groups, whose sketches agree well enough.
+    """Pairs of two blocks, from different groups, whose bin minima agree well enough.
 
-    A pair that shares several buckets is reported in the first of them only.
+    The sketches only tell which buckets a pair shares: it is reported in the first of them. How far
+    they agree also depends on how often shingles occur, which does not matter for the classes.
     """
     for batch in batches:
         for row in batch.to_pylist():
@@ -138,13 +137,12 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found_a, found_b = [], []
             for i in range(len(a)):
                 equal = made_a[i] == made_b
-                good = (group_b != group_a[i]) & (equal.mean(axis=(1, 2)) >= LIKELY)
-                good &= equal.all(axis=2).argmax(axis=1) == row["band"]
+                good = (group_b != group_a[i]) & (equal.all(axis=2).argmax(axis=1) == row["band"])
                 if row["same"]:
                     good &= b > a[i]
                 good = np.flatnonzero(good)
                 x, y = minima_a[i], minima_b[good]
-                good = good[((x == y) & (x > 0)).sum(axis=1) >= CLOSE * ((x > 0) | (y > 0)).sum(axis=1)]
+                good = good[((x == y) & (x > 0)).sum(axis=1) + 1 >= CLOSE * ((x > 0) | (y > 0)).sum(axis=1)]
                 found_b.append(b[good])
                 found_a.append(np.full(len(good), a[i]))
             yield pa.RecordBatch.from_arrays(

@@ -2,9 +2,10 @@
 
 import random
 
+import pyarrow as pa
 from corpus import odd_rows, prose
 
-from idmend.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from idmend.llm.near_duplicates import BANDS, _likely, _sketches, drop_near_duplicates, near_duplicate_classes
 
 
 def shingles(text):
@@ -47,6 +48,20 @@ def test_classes_match_all_pairs(spark):
     assert set(found) == set(wanted) and len(wrong) <= 1
 
 
+def test_repeated_passages_do_not_part_similar_texts():
+    texts = []
+    for i in range(100):
+        words = prose(150, f"pair-{i}").split()
+        texts += [" ".join(words), " ".join(words[:60] + words[30:60] * 9 + words[60:140] + ["changed"] * 5)]
+    assert all(len(shingles(a) & shingles(b)) >= 0.8 * len(shingles(a) | shingles(b)) for a, b in zip(texts[::2], texts[1::2]))
+    made = next(_sketches([pa.RecordBatch.from_arrays([pa.array(range(200)), pa.array(texts)], ["doc_id", "text"])])).to_pylist()
+    held = [{"node": r["doc_id"], "group": r["doc_id"], "sketch": r["sketch"], "minima": r["minima"]} for r in made]
+    blocks = [{"band": band, "same": True, "x": held, "y": held} for band in range(BANDS)]
+    found = {(r["a"], r["b"]) for batch in _likely([pa.RecordBatch.from_pylist(blocks)]) for r in batch.to_pylist()}
+    met = {(i, i + 1) for i in range(0, 200, 2) if set(made[i]["bands"]) & set(made[i + 1]["bands"])}
+    assert len(met) > 90 and met <= found
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame(odd_rows(), "doc_id long, text string")
     classes = {r.doc_id: r.class_id for r in near_duplicate_classes(df).collect()}
