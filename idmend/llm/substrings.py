@@ -1,10 +1,9 @@
-"""Removing word sequences that earlier documents have, by a compacted de Bruijn graph.
+"""Removing word sequences that earlier documents have, by digests of windows of thirteen words.
 
-Windows of thirteen words are the edges of the graph, between the twelve words that they start
-and end with. Edges in a row with one anchor are a path that is compacted from the start. If an
-anchor has one path only, the path does not branch and is settled as a whole; where paths
-differ, they are taken apart into edges, and each edge is joined with the first document that
-has it. Neighbouring repeated edges of a document then grow together into long spans.
+Windows in a row with one anchor are a run. If all runs of an anchor read the same, they are
+settled as a whole; where runs differ, they are taken apart into windows, and each window is
+joined with the first document that has it. Neighbouring repeated windows of a document then
+grow together into long spans.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ EDGES = Windows(size=WINDOW, gram=5, words=True)
 
 
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each edge of the branching paths: its row, place and digest."""
+    """Each window of the runs that differ: its row, place and digest."""
     for batch in batches:
         rows, places, ids, digests = [], [], [], []
         for row, doc_id, at, windows, content in zip(*(c.to_pylist() for c in batch.columns)):
