@@ -13,9 +13,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from idmend.operators.rules import PER_KEY, Rule, apply_rule
-from idmend.operators.skew import hot_key_sets
-from idmend.sources.tables import is_complete, read_or_build
+from idmend.operators.rules import Rule, apply_rule
+from idmend.sources.tables import read_or_build
 
 STAGE_COLUMNS = ("hit", "fill", "donor_pk")
 
@@ -88,16 +87,11 @@ def run_cascade(
     rules = tuple(rules)
     remaining = recipients
     run = CascadeRun(spark, run_dir, rules, recipients, target)
-    pending = [i for i in range(len(rules)) if not is_complete(spark, run.stage_path(i))]
-    # Hot keys of every rule, found in one pass over the recipients before the first stage
-    # that still has to run. Rules that reduce recipients per key need none.
-    joined_sets = [rule.keys for i, rule in enumerate(rules) if i in pending and rule.grain != PER_KEY]
-    hot = hot_key_sets(recipients, joined_sets) if joined_sets else {}
     for index, rule in enumerate(rules):
         staged = read_or_build(
             spark,
             run.stage_path(index),
-            lambda rule=rule, remaining=remaining: apply_rule(rule, remaining, donors, target, hot.get(rule.keys)),
+            lambda rule=rule, remaining=remaining: apply_rule(rule, remaining, donors, target),
         )
         run.stages.append(staged)
         # Stage tables may repeat a recipient only on resolved rows, so the unresolved rows

@@ -3,7 +3,8 @@
 A rule names its match key, the donor column that supplies the value, which donor values
 may be chosen, its output grain and whose value it emits. Every rule is computed by
 reducing each side per key before joining, so a key shared by d donors and r recipients
-costs d + r rows of shuffle, never d x r pairs.
+costs d + r rows of shuffle, never d x r pairs. The donor side then has one row per key, so a key
+that most recipients share is skewed on one side only, which adaptive execution splits over tasks.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, functions as F
 
 from idmend.functions import MIN_ID_LENGTH, qualifies, usable
-from idmend.operators.skew import lookup_join
+from idmend.operators.lookups import per_key
 
 # Donor-value conditions.
 NON_NULL = "non_null"  # any non-null value, the empty string included
@@ -85,15 +86,12 @@ class Rule:
         return Rule(**values)
 
 
-def apply_rule(
-    rule: Rule, remaining: DataFrame, donors: DataFrame, target: str = "national_id", hot: list[tuple] | None = None
-) -> DataFrame:
+def apply_rule(rule: Rule, remaining: DataFrame, donors: DataFrame, target: str = "national_id") -> DataFrame:
     """The stage table of one rule: every remaining recipient, with its fill where it has one.
 
     Returns the recipient columns plus ``hit`` (whether the rule resolved the recipient),
     ``fill`` (the emitted value) and ``donor_pk`` (the donor whose value was copied, when
     one was). A recipient can appear several times with ``hit`` only for the per-value grain.
-    ``hot`` lists the rule's hot keys when they are already known.
     """
     keys = list(rule.keys)
     eligible = remaining.filter(rule.key_complete())
@@ -101,13 +99,11 @@ def apply_rule(
     pool = donors.filter(rule.key_complete())
 
     if rule.grain == PER_RECIPIENT:
-        lookup = (
-            pool.filter(rule.accepts_value(rule.value))
-            .groupBy(*keys)
-            .agg(F.min_by(F.struct(F.col(rule.value).alias("v"), F.col("pk").alias("p")), F.col("pk")).alias("_d"))
-            .select(*keys, F.col("_d.v").alias("_value"), F.col("_d.p").alias("_donor"), F.lit(True).alias("_match"))
+        value = F.struct(F.col(rule.value).alias("v"), F.col("pk").alias("p"))
+        lookup = per_key(pool.filter(rule.accepts_value(rule.value)), keys, F.min_by(value, "pk").alias("_d")).select(
+            *keys, F.col("_d.v").alias("_value"), F.col("_d.p").alias("_donor"), F.lit(True).alias("_match")
         )
-        joined = lookup_join(eligible, lookup, keys, "left", hot=hot)
+        joined = eligible.join(lookup, keys, "left")
         fill = F.col(target) if rule.emit == OWN else F.col("_value")
         staged = joined.select(
             *remaining.columns,
@@ -119,8 +115,8 @@ def apply_rule(
         accepted = pool.filter(rule.accepts_value(rule.value))
         if rule.emit == OWN:
             # n distinct donor values give n identical rows: join a count, then repeat.
-            lookup = accepted.groupBy(*keys).agg(F.count_distinct(rule.value).alias("_n"))
-            joined = lookup_join(eligible, lookup, keys, "left", hot=hot)
+            lookup = per_key(accepted, keys, F.count_distinct(rule.value).alias("_n"))
+            joined = eligible.join(lookup, keys, "left")
             hit = F.col("_n").isNotNull()
             staged = (
                 joined.withColumn("_copies", F.explode(F.array_repeat(F.lit(1), F.coalesce(F.col("_n"), F.lit(1)).cast("int"))))

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from idmend.operators.lookups import per_key
 from idmend.operators.ranking import global_row_number
-from idmend.operators.skew import lookup_join
 
 
 def number_within(df: DataFrame, key: str, order: Sequence[Column], name: str = "version") -> DataFrame:
@@ -23,8 +23,8 @@ def number_within(df: DataFrame, key: str, order: Sequence[Column], name: str =
     consecutive ``_seq``, so the previous or next row is a join on ``_seq - 1`` or ``_seq + 1``.
     """
     ranked = global_row_number(df, [F.col(key), *order], "_seq")
-    first = ranked.groupBy(key).agg(F.min("_seq").alias("_first"))
-    joined = lookup_join(ranked, first, [key], "inner")
+    first = per_key(ranked, [key], F.min("_seq").alias("_first"))
+    joined = ranked.join(first, [key], "inner")
     return joined.withColumn(name, (F.col("_seq") - F.col("_first") + F.lit(1)).cast("int")).drop("_first")
 
 

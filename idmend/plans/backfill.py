@@ -172,5 +172,5 @@ def run_backfill(
     output = materialize(cascade.filled().drop("donor_pk"), output_path)
     run = BackfillRun(pipeline, mode, target, cascade, output_path, output.schema)
     if report:
-        log.info("%s %s backfill: %d recipients unresolved", pipeline.name, mode, run.unresolved_count())
+        log.warning("%s %s backfill: %d recipients unresolved", pipeline.name, mode, run.unresolved_count())
     return run

@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from idmend.functions import qualifies
+from idmend.jobs import finish, start_or_resume
 from idmend.operators.classify import classify, with_roles
 from idmend.operators.ranking import global_row_number
 from idmend.plans import inputs
@@ -23,24 +24,32 @@ def backfill(spark: SparkSession, data_dir: str, pipeline: Pipeline, mode: str)
     return run_backfill(spark, inputs.snapshot(spark, data_dir), pipeline, mode)
 
 
+def run_job(spark: SparkSession, data_dir: str, pipeline: Pipeline, mode: str) -> DataFrame:
+    """The scheduled form of ``backfill``: it resumes a stopped run and replaces the last output."""
+    run_dir = start_or_resume(spark, f"{pipeline.name}_{mode}", [inputs.table_path(data_dir, "customer_master")])
+    filled = run_backfill(spark, inputs.snapshot(spark, data_dir), pipeline, mode, run_dir=run_dir).filled()
+    finish(spark, run_dir)
+    return filled
+
+
 def legal_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company job, reference mode: ``pk, national_id, how, stage``."""
-    return backfill(spark, data_dir, LEGAL, COMPAT).filled()
+    return run_job(spark, data_dir, LEGAL, COMPAT)
 
 
 def natural_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person job, reference mode."""
-    return backfill(spark, data_dir, NATURAL, COMPAT).filled()
+    return run_job(spark, data_dir, NATURAL, COMPAT)
 
 
 def legal_backfill_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company job, corrected mode: one qualifying ID per filled recipient."""
-    return backfill(spark, data_dir, LEGAL, STRICT).filled()
+    return run_job(spark, data_dir, LEGAL, STRICT)
 
 
 def natural_backfill_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person job, corrected mode."""
-    return backfill(spark, data_dir, NATURAL, STRICT).filled()
+    return run_job(spark, data_dir, NATURAL, STRICT)
 
 
 def legal_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -255,3 +255,49 @@ p AS ({CORRECTED_PROPOSALS_SQL})
 SELECT s.pk, s.name, s.customer_type, coalesce(p.national_id, s.national_id) AS national_id, p.pk IS NOT NULL AS backfilled
 FROM snap s LEFT JOIN p ON p.pk = s.pk"""
 )
+
+# Corrected jobs, one known ID hidden at a time: the rule that fills it and what it gives.
+_HIDDEN_ID = (
+    "WITH"
+    + SNAPSHOT_CTE
+    + ","
+    + _ROLES
+    + """,
+tested AS (SELECT * FROM don WHERE customer_type IS NOT DISTINCT FROM {ctype} AND length(national_id) >= 10),
+offers AS (
+  SELECT t.pk, 1 AS stage, d.pk AS dpk, d.national_id AS value FROM tested t JOIN don d USING (name_key)
+  UNION ALL SELECT t.pk, 2, d.pk, d.personal_code FROM tested t JOIN don d USING (name_key)
+  UNION ALL SELECT t.pk, 3, d.pk, d.national_id FROM tested t JOIN don d USING ({a3}, {b3}) WHERE t.{a3} <> '' AND t.{b3} <> ''
+  UNION ALL SELECT t.pk, 4, d.pk, d.national_id FROM tested t JOIN don d USING ({a4}, {b4}) WHERE t.{a4} <> '' AND t.{b4} <> ''),
+best AS (SELECT pk, min((stage, dpk, value)) AS b FROM offers WHERE dpk <> pk AND length(value) >= 10 GROUP BY pk)
+SELECT pk, '{job}' AS job, coalesce(b[1], 0) AS stage, b[3] = t.national_id AS correct FROM tested t LEFT JOIN best USING (pk)"""
+)
+
+BACKFILL_ACCURACY_BY_RULE_SQL = f"""
+WITH tests AS (
+  SELECT * FROM ({_fill(_HIDDEN_ID, _LEGAL | {"job": "legal"})})
+  UNION ALL SELECT * FROM ({_fill(_HIDDEN_ID, _NATURAL | {"job": "natural"})}))
+SELECT job, stage::INTEGER AS stage, count(pk) AS records, count(*) FILTER (correct) AS correct,
+       CASE WHEN stage > 0 AND count(pk) > 0 THEN count_if(correct) / count(pk) END AS precision
+FROM (SELECT unnest(['legal', 'natural']) AS job) CROSS JOIN (SELECT unnest(range(5)) AS stage) LEFT JOIN tests USING (job, stage)
+GROUP BY job, stage"""
+
+_GRAMS = "CASE WHEN length({k}) < 3 THEN [{k}] ELSE list_distinct([substring({k}, i::INTEGER, 3) FOR i IN range(1, length({k}) - 1)]) END"
+
+# Open recipients of both corrected jobs against all donors with an ID, name by name.
+SIMILAR_NAME_BACKFILL_SQL = f"""
+WITH{SNAPSHOT_CTE},
+open AS (
+  SELECT * FROM ({_fill(_STRICT + " SELECT pk, 'legal' AS job, name_key FROM r4", _LEGAL)})
+  UNION ALL SELECT * FROM ({_fill(_STRICT + " SELECT pk, 'natural' AS job, name_key FROM r4", _NATURAL)})),
+donor AS (
+  SELECT name_key, arg_min(national_id, pk) AS national_id, min(pk) AS donor_pk FROM cls
+  WHERE domestic AND length(national_id) >= 10 GROUP BY name_key),
+a AS (SELECT name_key, {_GRAMS.format(k="name_key")} AS g FROM (SELECT DISTINCT name_key FROM open)),
+b AS (SELECT *, {_GRAMS.format(k="name_key")} AS g FROM donor),
+pairs AS (
+  SELECT a.name_key, b.national_id, b.donor_pk,
+         len(list_intersect(a.g, b.g)) / (len(a.g) + len(b.g) - len(list_intersect(a.g, b.g))) AS similarity
+  FROM a JOIN b ON len(a.g) >= 0.8 * len(b.g) AND len(b.g) >= 0.8 * len(a.g)),
+best AS (SELECT name_key, min((-similarity, donor_pk, national_id)) AS m FROM pairs WHERE similarity >= 0.8 GROUP BY name_key)
+SELECT pk, job, m[3] AS national_id, m[2] AS donor_pk, -m[1] AS similarity FROM open JOIN best USING (name_key)"""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from idmend.functions import qualifies, usable
 from idmend.operators.classify import classify
 from idmend.operators.components import connected_components
-from idmend.operators.skew import lookup_join
+from idmend.operators.lookups import per_key
 from idmend.plans import inputs
 from idmend.session import new_run_dir
 from idmend.sources.tables import materialize
@@ -44,9 +44,9 @@ def link_edges(snapshot: DataFrame) -> DataFrame:
 def clusters(spark: SparkSession, snapshot: DataFrame) -> DataFrame:
     """``pk, cluster_id, cluster_size`` for every record of the snapshot."""
     labels = connected_components(link_edges(snapshot), snapshot.select("pk"))
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    # A cluster can hold a large share of all records; the size lookup splits it.
-    sized = lookup_join(labels, sizes, ["component"], "inner")
+    sizes = per_key(labels, ["component"], F.count(F.lit(1)).alias("cluster_size"))
+    # A cluster can hold a large share of all records, which adaptive execution splits over tasks.
+    sized = labels.join(sizes, ["component"], "inner")
     return sized.select("pk", F.col("component").alias("cluster_id"), "cluster_size")
 
 
@@ -74,7 +74,9 @@ def cluster_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recipient gets the qualifying ID most records of its cluster carry."""
     snap, table = _cluster_table(spark, data_dir)
     support = _id_support(snap, table)
-    best = support.groupBy("cluster_id").agg(
+    best = per_key(
+        support,
+        ["cluster_id"],
         F.min_by(F.struct("national_id", "support"), F.struct((-F.col("support")).alias("s"), F.col("national_id"))).alias("b"),
         F.count(F.lit(1)).alias("ids"),
     ).select("cluster_id", F.col("b.national_id").alias("national_id"), F.col("b.support").alias("support"),
@@ -83,7 +85,7 @@ def cluster_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     recipients = cls.filter(
         F.col("domestic") & F.col("customer_type").isin(1, 3) & ~qualifies("national_id")
     ).select("pk").join(table, "pk")
-    return lookup_join(recipients, best, ["cluster_id"], "inner").select("pk", "national_id", "cluster_id", "support", "alternatives")
+    return recipients.join(best, ["cluster_id"], "inner").select("pk", "national_id", "cluster_id", "support", "alternatives")
 
 
 def cluster_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,34 +11,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from idmend.functions import qualifies, utc_day
+from idmend.jobs import replace_output
+from idmend.operators.lookups import per_key
 from idmend.operators.sequence import neighbour, number_within, prior_min
-from idmend.operators.skew import lookup_join
 from idmend.plans import inputs
 from idmend.schema import CUSTOMER_COLUMNS
 from idmend.session import new_run_dir
-from idmend.sources.tables import write_parquet
+from idmend.sources.tables import read_or_build, write_parquet
 
 _VALUES = list(CUSTOMER_COLUMNS[1:])
 
 
 
 def known_pks(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """Pks that the snapshot holds or an insert creates, once each."""
-    return snapshot.select("pk").unionByName(changes.filter(F.col("op") == "I").select("pk")).distinct()
+    """Pks that the snapshot holds or an insert creates, once each, with ``_known`` set."""
+    held = snapshot.select("pk").unionByName(changes.filter(F.col("op") == "I").select("pk"))
+    return per_key(held, ["pk"], F.bool_or(F.lit(True)).alias("_known"))
 
 
 def orphan_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Updates and deletes of pks nobody knows."""
-    known = known_pks(snapshot, changes).withColumn("_known", F.lit(True))
-    # One record may carry very many changes; the lookup join splits such hot pks.
-    flagged = lookup_join(changes.filter(F.col("op").isin("U", "D")), known, ["pk"], "left")
+    known = known_pks(snapshot, changes)
+    # One record may carry very many changes; the other side has one row per pk.
+    flagged = changes.filter(F.col("op").isin("U", "D")).join(known, ["pk"], "left")
     return flagged.filter(F.col("_known").isNull()).drop("_known")
 
 
 def applicable_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Changes that are not orphans."""
-    known = known_pks(snapshot, changes).withColumn("_known", F.lit(True))
-    return lookup_join(changes, known, ["pk"], "inner").drop("_known")
+    known = known_pks(snapshot, changes)
+    return changes.join(known, ["pk"], "inner").drop("_known")
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -122,12 +124,8 @@ def out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return out_of_order(inputs.changes(spark, data_dir))
 
 
-def versions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every version of every record: the snapshot row (op 'S') then each applicable change.
-
-    Columns: pk, version, op, change_id, valid_from, valid_to, the record values, is_current,
-    and ``_seq`` (consecutive within a pk).
-    """
+def record_states(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """The snapshot row of every record (op 'S', no ``valid_from``) and each applicable change."""
     base = snapshot.select(
         "pk",
         F.lit("S").alias("op"),
@@ -138,7 +136,16 @@ def versions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     applied = applicable_changes(snapshot, changes).select(
         "pk", "op", "change_id", F.col("changed_at").alias("valid_from"), *_VALUES
     )
-    rows = base.unionByName(applied)
+    return base.unionByName(applied)
+
+
+def versions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every record: the snapshot row (op 'S') then each applicable change.
+
+    Columns: pk, version, op, change_id, valid_from, valid_to, the record values, is_current,
+    and ``_seq`` (consecutive within a pk).
+    """
+    rows = record_states(snapshot, changes)
     numbered = number_within(rows, "pk", [F.col("valid_from").asc_nulls_first(), F.col("change_id").asc_nulls_first()])
     with_next = neighbour(numbered, "pk", ["valid_from"], 1, "next_")
     return with_next.select(
@@ -272,13 +279,14 @@ def recipient_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog_by_day(snap, changes)
 
 
-def current_state_proposals(spark: SparkSession, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+def current_state_proposals(
+    spark: SparkSession, snapshot: DataFrame, changes: DataFrame, run_dir: str | None = None
+) -> DataFrame:
     """Both corrected jobs on the current customer table: ``pk, national_id, how, stage, job``."""
     from idmend.plans.backfill import PIPELINES, STRICT, run_backfill
 
-    run = new_run_dir(spark, "current_state_backfill")
-    write_parquet(current_state(snapshot, changes), f"{run}/customers")
-    now = spark.read.parquet(f"{run}/customers")
+    run = run_dir or new_run_dir(spark, "current_state_backfill")
+    now = read_or_build(spark, f"{run}/customers", lambda: current_state(snapshot, changes))
     parts = [
         run_backfill(spark, now, p, STRICT, run_dir=f"{run}/{p.name}").filled().withColumn("job", F.lit(p.name))
         for p in PIPELINES
@@ -289,10 +297,10 @@ def current_state_proposals(spark: SparkSession, snapshot: DataFrame, changes: D
 def current_state_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrected proposals of both jobs computed on the current customer table."""
     snap, changes = _feed(spark, data_dir)
-    out = current_state_proposals(spark, snap, changes)
-    path = f"{new_run_dir(spark, 'current_state_backfill')}/proposals"
-    write_parquet(out, path)
-    return spark.read.parquet(path)
+    sources = [inputs.table_path(data_dir, t) for t in ("customer_master", "customer_changes")]
+    return replace_output(
+        spark, "current_state_backfill", sources, lambda run_dir: current_state_proposals(spark, snap, changes, run_dir)
+    )
 
 
 def backfill_delta(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,3 +130,18 @@ CHANGES_STREAM_INGEST_SQL = "SELECT DISTINCT * FROM customer_changes"
 DAILY_CHANGE_COUNTS_SQL = """
 SELECT CAST(changed_at AS DATE) AS day, op, count(*) AS changes, count(DISTINCT pk) AS records
 FROM (SELECT DISTINCT * FROM customer_changes) GROUP BY ALL"""
+
+REVIEWS_VS_LATER_REPAIRS_SQL = FEED_CTE + """,
+state AS (SELECT pk, coalesce(valid_from, '-infinity'::TIMESTAMPTZ) AS since, valid_from, version,
+                 CASE WHEN op <> 'D' AND length(national_id) >= 10 THEN national_id END AS id FROM num),
+force AS (
+  SELECT r.review_id, arg_max(coalesce(s.id, ''), s.version) AS id
+  FROM match_reviews r JOIN state s ON s.pk = r.pk AND s.since <= r.reviewed_at GROUP BY ALL),
+repair AS (
+  SELECT r.review_id, arg_min(s.id, s.version) AS id, arg_min(s.valid_from, s.version) AS at
+  FROM match_reviews r JOIN state s ON s.pk = r.pk AND s.since > r.reviewed_at AND s.id IS NOT NULL GROUP BY ALL)
+SELECT r.review_id, r.pk, r.stage, r.verdict, r.reviewer, r.proposed_national_id, p.id AS source_national_id,
+       p.at AS repaired_at, p.id = r.proposed_national_id AS matches
+FROM match_reviews r JOIN repair p USING (review_id) LEFT JOIN force f USING (review_id)
+WHERE r.proposed_national_id IS NOT NULL AND coalesce(f.id, '') = ''
+"""

@@ -18,8 +18,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from idmend.functions import qualifies, usable
+from idmend.jobs import current_run, finish, start_or_resume
 from idmend.operators.classify import classify
-from idmend.operators.skew import lookup_join
+from idmend.operators.lookups import per_key
 from idmend.plans import inputs
 from idmend.plans.reviews import latest_verdicts
 from idmend.session import new_run_dir
@@ -58,22 +59,18 @@ def features(proposals: DataFrame, snapshot: DataFrame) -> DataFrame:
     recipient = cls.select("pk", "name_key", F.col("national_id").alias("own_id"), *[c for p in _PAIRS for c in p])
     base = proposals.join(recipient, "pk", "left")
 
-    per_name_id = valid.groupBy("name_key", F.col("national_id").alias("proposed_national_id")).agg(
-        F.count(F.lit(1)).alias("name_carriers")
-    )
-    per_name = valid.groupBy("name_key").agg(F.count_distinct("national_id").alias("name_ids"))
-    per_id = valid.groupBy(F.col("national_id").alias("proposed_national_id")).agg(
-        F.count(F.lit(1)).alias("id_carriers"), F.count_distinct("name_key").alias("id_names")
-    )
-    out = lookup_join(base, per_name_id, ["name_key", "proposed_national_id"], "left")
-    out = lookup_join(out, per_name, ["name_key"], "left")
-    out = lookup_join(out, per_id, ["proposed_national_id"], "left")
+    valid = valid.withColumn("proposed_national_id", F.col("national_id"))
+    count = F.count(F.lit(1))
+    per_name_id = per_key(valid, ["name_key", "proposed_national_id"], count.alias("name_carriers"))
+    per_name = per_key(valid, ["name_key"], F.count_distinct("national_id").alias("name_ids"))
+    per_id = per_key(valid, ["proposed_national_id"], count.alias("id_carriers"), F.count_distinct("name_key").alias("id_names"))
+    out = base.join(per_name_id, ["name_key", "proposed_national_id"], "left")
+    out = out.join(per_name, ["name_key"], "left")
+    out = out.join(per_id, ["proposed_national_id"], "left")
     key_counts = []
     for i, (a, b) in enumerate(_PAIRS):
-        per_key = valid.filter(usable(a) & usable(b)).groupBy(a, b, F.col("national_id").alias("proposed_national_id")).agg(
-            F.count(F.lit(1)).alias(f"_k{i}")
-        )
-        out = lookup_join(out, per_key, [a, b, "proposed_national_id"], "left")
+        keys = [a, b, "proposed_national_id"]
+        out = out.join(per_key(valid.filter(usable(a) & usable(b)), keys, count.alias(f"_k{i}")), keys, "left")
         key_counts.append(F.coalesce(F.col(f"_k{i}"), F.lit(0)))
     key_total = key_counts[0]
     for k in key_counts[1:]:
@@ -109,12 +106,22 @@ def auc(scored: DataFrame) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC").evaluate(scored)
 
 
+def saved_model(spark: SparkSession) -> PipelineModel:
+    """The acceptance model that the last finished training run saved."""
+    run_dir = current_run(spark, "acceptance_model")
+    if run_dir is None:
+        raise FileNotFoundError("no acceptance model has been trained yet")
+    return PipelineModel.load(f"{run_dir}/model")
+
+
 def review_acceptance_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on groups whose pk is not divisible by 5, save the model, score the others."""
     snap = inputs.snapshot(spark, data_dir)
     rows = features(labelled_groups(inputs.reviews(spark, data_dir)), snap).cache()
     model = train(rows.filter(F.col("pk") % 5 != 0))
-    model.write().overwrite().save(f"{new_run_dir(spark, 'acceptance_model')}/model")
+    run_dir = start_or_resume(spark, "acceptance_model", [inputs.table_path(data_dir, t) for t in ("match_reviews", "customer_master")])
+    model.write().overwrite().save(f"{run_dir}/model")
+    finish(spark, run_dir)
     test = score(model, rows.filter(F.col("pk") % 5 == 0))
     return test.select("pk", "proposed_national_id", "stage", "label", F.col("score").cast("double").alias("score"))
 

@@ -12,18 +12,28 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from idmend.functions import qualifies, usable
 from idmend.functions.columns import WHITE_SPACE, fold_letters, fold_name_key
 from idmend.operators.classify import classify, with_roles
-from idmend.operators.skew import lookup_join
+from idmend.operators.lookups import per_key
 from idmend.plans import inputs
 from idmend.plans.backfill import PIPELINES
 from idmend.schema import CUSTOMER_COLUMNS
+from idmend.jobs import finish, start_or_resume
 from idmend.session import new_run_dir
 from idmend.sources.customers import ingest_snapshot
 
 
 def customer_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the checked snapshot (and its quarantine) as Parquet and return the snapshot."""
-    run = new_run_dir(spark, "snapshot")
-    return ingest_snapshot(inputs.customers_raw(spark, data_dir), f"{run}/snapshot", f"{run}/quarantine").rows
+    """Write the checked snapshot (and its quarantine) in place of the previous one and return it."""
+    source = inputs.table_path(data_dir, "customer_master")
+    return replace_snapshot(inputs.customers_raw(spark, data_dir), [source])
+
+
+def replace_snapshot(customers: DataFrame, sources: list[str]) -> DataFrame:
+    """Check ``customers``, which come from the files at ``sources``, and make them the current snapshot."""
+    spark = customers.sparkSession
+    run_dir = start_or_resume(spark, "snapshot", sources)
+    rows = ingest_snapshot(customers, f"{run_dir}/snapshot", f"{run_dir}/quarantine").rows
+    finish(spark, run_dir)
+    return rows
 
 
 def customer_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,12 +115,12 @@ def shared_key_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for p, stage, (a, b) in _rule_keys():
         roles = with_roles(cls, p.customer_type).filter(F.col(a).isNotNull() & F.col(b).isNotNull())
-        per_key = roles.groupBy(F.col(a).alias("part_a"), F.col(b).alias("part_b")).agg(
+        shared = roles.groupBy(F.col(a).alias("part_a"), F.col(b).alias("part_b")).agg(
             F.sum(F.when(F.col("role") == "recipient", 1).otherwise(0)).cast("bigint").alias("recipients"),
             F.sum(F.when(F.col("role") == "donor", 1).otherwise(0)).cast("bigint").alias("donors"),
         )
         parts.append(
-            per_key.filter((F.col("recipients") >= 2) & (F.col("donors") >= 1)).select(
+            shared.filter((F.col("recipients") >= 2) & (F.col("donors") >= 1)).select(
                 F.lit(p.name).alias("pipeline"), F.lit(stage).alias("stage"), "part_a", "part_b", "recipients", "donors"
             )
         )
@@ -125,10 +135,10 @@ def empty_key_links(spark: SparkSession, data_dir: str) -> DataFrame:
         roles = with_roles(cls, p.customer_type).filter(
             F.col(a).isNotNull() & F.col(b).isNotNull() & ((F.col(a) == "") | (F.col(b) == ""))
         )
-        donor_counts = roles.filter(F.col("role") == "donor").groupBy(a, b).agg(F.count(F.lit(1)).alias("donors"))
+        donor_counts = per_key(roles.filter(F.col("role") == "donor"), [a, b], F.count(F.lit(1)).alias("donors"))
         recipients = roles.filter(F.col("role") == "recipient").select("pk", a, b)
         # All recipients with an empty part share very few keys, so the join splits hot keys.
-        linked = lookup_join(recipients, donor_counts, [a, b], "inner")
+        linked = recipients.join(donor_counts, [a, b], "inner")
         parts.append(linked.select(F.lit(p.name).alias("pipeline"), F.lit(stage).alias("stage"), "pk", "donors"))
     return _union(parts)
 
@@ -242,4 +252,5 @@ def similar_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of different domestic name keys whose trigram sets are at least 80% alike."""
     from idmend.operators.similarity import similar_pairs
 
-    return similar_pairs(classified(spark, data_dir).filter(F.col("domestic")), "name_key", 0.8)
+    keys = classified(spark, data_dir).filter("domestic").select(F.col("name_key").alias("key"))
+    return similar_pairs(keys, 0.8)

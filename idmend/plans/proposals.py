@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from idmend.functions import MIN_ID_LENGTH
+from idmend.jobs import finish, start_or_resume
 from idmend.operators.classify import classify, with_roles
+from idmend.operators.lookups import per_key
 from idmend.operators.rules import Rule, apply_rule
-from idmend.operators.skew import lookup_join
 from idmend.plans import inputs
 from idmend.plans.backfill import (
     COMPAT,
@@ -40,12 +41,12 @@ def _union(frames):
 def proposal_donor_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corrected proposal with the donor record its value was copied from."""
     snap = inputs.snapshot(spark, data_dir)
-    donor_types = snap.select(F.col("pk").alias("donor_pk"), F.col("customer_type").alias("donor_type"))
+    donor_types = per_key(snap.withColumnRenamed("pk", "donor_pk"), ["donor_pk"], F.max("customer_type").alias("donor_type"))
     parts = []
     for p in PIPELINES:
         filled = run_backfill(spark, snap, p, STRICT).filled_with_donors()
         # One donor can lend to very many recipients (a common name), so hot donors are split.
-        typed = lookup_join(filled, donor_types, ["donor_pk"], "left")
+        typed = filled.join(donor_types, ["donor_pk"], "left")
         cross = F.col("donor_type").isNull() | (F.col("donor_type") != F.lit(p.customer_type))
         parts.append(
             typed.select("pk", F.lit(p.name).alias("job"), "stage", "national_id", "donor_pk", "donor_type", cross.alias("cross_type"))
@@ -151,8 +152,10 @@ def export_csv(df: DataFrame, path: str, schema: StructType = EXPORT_SCHEMA) ->
 
 def export_filled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrected proposals of both jobs as delimited text, read back and verified."""
-    path = f"{new_run_dir(spark, 'export')}/filled_csv"
-    return export_csv(corrected_proposals(spark, data_dir), path)
+    run_dir = start_or_resume(spark, "filled_csv", [inputs.table_path(data_dir, "customer_master")])
+    exported = export_csv(corrected_proposals(spark, data_dir), f"{run_dir}/filled_csv")
+    finish(spark, run_dir)
+    return exported
 
 
 def apply_proposals(snapshot: DataFrame, proposals: DataFrame) -> DataFrame:

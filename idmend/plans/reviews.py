@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from idmend.functions import qualifies
+from idmend.jobs import lasting_dir
+from idmend.operators.sequence import prior_min
 from idmend.plans import inputs
 from idmend.plans.backfill import LABEL_BANK, LABEL_CERTIFICATE, LABEL_NAME, LABEL_REGISTRATION
 from idmend.plans.backfill_queries import corrected_proposals
@@ -168,8 +170,8 @@ def ingest_reviews(reviews: DataFrame, snapshot: DataFrame, table_path: str, qua
 
 
 def review_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the review log into a checked review table (comment dropped)."""
-    run = new_run_dir(spark, "reviews")
+    """Add new reviews of the log to the checked review table (comment dropped) and return the table."""
+    run = lasting_dir(spark, "reviews", inputs.table_path(data_dir, "match_reviews"))
     return ingest_reviews(
         inputs.reviews(spark, data_dir), inputs.snapshot(spark, data_dir), f"{run}/reviews", f"{run}/quarantine"
     )
@@ -186,3 +188,47 @@ def review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.lit("different"))
     )
     return joined.groupBy("stage", "verdict", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("groups"))
+
+
+def reviews_against_repairs(reviews: DataFrame, states: DataFrame) -> DataFrame:
+    """Reviews of records without a valid ID that the source system gave one afterwards.
+
+    ``states`` has every state of every record: ``pk``, ``valid_from`` (null for the first known
+    one), ``change_id`` and ``national_id``. Reviews and states are put in one order per record, a
+    state before a review of the same moment. Two scans in that order, which share out records with
+    very many states, find the state in force at each review and the next one with a valid ID.
+    """
+    asked = reviews.filter(F.col("proposed_national_id").isNotNull())
+    columns = ["pk", "stage", "verdict", "reviewer", "proposed_national_id"]
+    # The state known from the start precedes all others.
+    moment = F.coalesce(F.unix_micros("valid_from"), F.lit(-(1 << 62)))
+    events = (
+        states.join(asked.select("pk").distinct(), "pk", "left_semi")
+        .select("pk", moment.alias("moment"), F.lit(0).alias("is_review"), F.coalesce("change_id", F.lit(-1)).alias("id"), "national_id", "valid_from")
+        .unionByName(
+            asked.select(*columns, F.unix_micros("reviewed_at").alias("moment"), F.lit(1).alias("is_review"), F.col("review_id").alias("id")),
+            allowMissingColumns=True,
+        )
+    )
+    is_state, valid = F.col("is_review") == 0, qualifies("national_id")
+    backward = F.struct((-F.col("moment")).alias("m"), (-F.col("is_review")).alias("r"), (-F.col("id")).alias("i"))
+    latest = F.when(is_state, F.struct((-F.col("moment")).alias("m"), (-F.col("id")).alias("i"), valid.alias("valid")))
+    repair = F.when(is_state & valid, F.struct("moment", "id", "national_id", "valid_from"))
+    scanned = prior_min(events, "pk", F.struct("moment", "is_review", "id"), latest, "in_force")
+    scanned = prior_min(scanned, "pk", backward, repair, "repair")
+    return scanned.filter((F.col("is_review") == 1) & ~F.coalesce("in_force.valid", F.lit(False)) & F.col("repair").isNotNull()).select(
+        F.col("id").alias("review_id"),
+        *columns,
+        F.col("repair.national_id").alias("source_national_id"),
+        F.col("repair.valid_from").alias("repaired_at"),
+        (F.col("repair.national_id") == F.col("proposed_national_id")).alias("matches"),
+    )
+
+
+def reviews_vs_later_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reviewers decided, against the ID that the source system itself entered later."""
+    from idmend.plans.feed import record_states
+
+    states = record_states(inputs.snapshot(spark, data_dir), inputs.changes(spark, data_dir))
+    states = states.withColumn("national_id", F.when(F.col("op") != "D", F.col("national_id")))
+    return reviews_against_repairs(inputs.reviews(spark, data_dir), states)

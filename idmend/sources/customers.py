@@ -17,18 +17,29 @@ from idmend.sources.tables import write_parquet
 _VALUE_COLUMNS = CUSTOMER_COLUMNS[1:]
 
 
+def map_columns(source: DataFrame, names: dict[str, str]) -> DataFrame:
+    """The fourteen customer columns of a table that has its own names for them.
+
+    ``names`` maps each of our column names to the source's. Every column must be named, also
+    where both names agree, so that none is taken from an unrelated column by chance.
+    """
+    unnamed = [c for c in CUSTOMER_COLUMNS if c not in names]
+    if unnamed:
+        raise SchemaError(f"columns without a mapping: {', '.join(unnamed)}")
+    absent = [names[c] for c in CUSTOMER_COLUMNS if names[c] not in source.columns]
+    if absent:
+        raise SchemaError(f"missing columns: {', '.join(absent)}")
+    return conform(source.select(*(source[f"`{names[c]}`"].alias(c) for c in CUSTOMER_COLUMNS)), CUSTOMER_SCHEMA)
+
+
 def read_customers(spark: SparkSession, path: str, columns: dict[str, str] | None = None) -> DataFrame:
     """Read a customer table stored as Parquet, projected and type-checked.
 
-    ``columns`` maps our column names to the source's where they differ. Only the fourteen
+    ``columns`` maps our column names to the source's when it has its own. Only the fourteen
     columns are read (the projection reaches the scan).
     """
-    source, names = spark.read.parquet(path), columns or {}
-    absent = [n for n in names.values() if n not in source.columns]
-    if absent:
-        raise SchemaError(f"missing columns: {', '.join(absent)}")
-    found = [c for c in CUSTOMER_COLUMNS if names.get(c, c) in source.columns]
-    return conform(source.select(*(source[f"`{names.get(c, c)}`"].alias(c) for c in found)), CUSTOMER_SCHEMA)
+    source = spark.read.parquet(path)
+    return conform(source, CUSTOMER_SCHEMA) if columns is None else map_columns(source, columns)
 
 
 def read_customers_jdbc(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -51,13 +52,34 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 def read_or_build(spark: SparkSession, path: str, build, partition_by: Sequence[str] = ()) -> DataFrame:
     """Read the finished table at ``path``, or build it with ``build()`` and write it there.
 
-    This is what lets a stopped job resume: every finished step is read back instead of
-    being computed again.
+    This is what lets a stopped job resume: every finished step is read back, and ``build`` is
+    not even called for it.
     """
-    df = build()
-    if not is_complete(spark, path):
-        write_parquet(df, path, partition_by)
-    return _read_as(spark, path, df.schema, partition_by)
+    if is_complete(spark, path):
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException:
+            # A partitioned table without rows has no file that tells its columns.
+            pass
+    return materialize(build(), path, partition_by)
+
+
+def describe_files(spark: SparkSession, path: str) -> list[str]:
+    """Name, length and time of the data files at ``path``: equal lists mean unchanged data."""
+    fs, hadoop_path = _fs_path(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    found, files = fs.listFiles(hadoop_path, True), []
+    while found.hasNext():
+        f = found.next()
+        files.append(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}")
+    return sorted(files)
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, replacing one that is there."""
+    fs, hadoop_path = _fs_path(spark, path)
+    fs.create(hadoop_path, True).close()
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:

@@ -14,8 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from idmend.jobs import lasting_dir
 from idmend.schema import CUSTOMER_COLUMNS
-from idmend.session import new_run_dir
 from idmend.sources.tables import is_complete, list_dirs, write_parquet
 from idmend.streaming.source import change_stream, run_to_end
 
@@ -115,10 +115,10 @@ def apply_change_stream(
 
 
 def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the change files of a data folder into a fresh customer table by stream."""
+    """Merge the change files that have arrived since the last call into the customer table."""
     from idmend.plans import inputs
 
-    run = new_run_dir(spark, "stream_apply")
+    run = lasting_dir(spark, "stream_apply", inputs.table_path(data_dir, "customer_changes"), [inputs.table_path(data_dir, "customer_master")])
     return apply_change_stream(
         spark,
         inputs.snapshot(spark, data_dir),

@@ -15,10 +15,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from idmend.jobs import lasting_dir
 from idmend.operators.cascade import run_cascade
 from idmend.operators.classify import classify, with_roles
 from idmend.plans.backfill import PIPELINES, STRICT, run_backfill, strict_rules
-from idmend.session import new_run_dir
 from idmend.sources.tables import is_complete, write_parquet
 from idmend.streaming.apply import apply_change_stream, current_view, latest_version
 
@@ -100,5 +100,5 @@ def stream_backfill_on_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         inputs.snapshot(spark, data_dir),
         f"{data_dir.rstrip('/')}/customer_changes*.parquet",
-        new_run_dir(spark, "stream_backfill"),
+        lasting_dir(spark, "stream_backfill", inputs.table_path(data_dir, "customer_changes"), [inputs.table_path(data_dir, "customer_master")]),
     )

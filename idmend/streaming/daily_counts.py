@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from idmend.functions import utc_day
-from idmend.session import new_run_dir
+from idmend.jobs import lasting_dir
 from idmend.sources.tables import exists
 from idmend.streaming.source import change_stream, run_to_end
 
@@ -55,7 +55,7 @@ def maintain_daily_counts(
 
 
 def daily_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "daily_change_counts")
+    run = lasting_dir(spark, "daily_change_counts", f"{data_dir.rstrip('/')}/customer_changes.parquet")
     return maintain_daily_counts(
         spark, f"{data_dir.rstrip('/')}/customer_changes*.parquet", f"{run}/table", f"{run}/checkpoint"
     )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pyspark.sql.types import LongType, StructField, StructType
 
+from idmend.jobs import lasting_dir
 from idmend.schema import CHANGE_COLUMNS, CHANGE_SCHEMA, conform
-from idmend.session import new_run_dir
 from idmend.sources.tables import exists
 from idmend.streaming.source import change_stream, run_to_end
 
@@ -57,6 +57,6 @@ def read_changes_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def changes_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the change files of a data folder into a fresh changes table."""
-    run = new_run_dir(spark, "changes_ingest")
+    """Land the change files that have arrived since the last call in the changes table."""
+    run = lasting_dir(spark, "changes_ingest", f"{data_dir.rstrip('/')}/customer_changes.parquet")
     return ingest_changes(spark, f"{data_dir.rstrip('/')}/customer_changes*.parquet", f"{run}/changes", f"{run}/checkpoint")

@@ -47,7 +47,7 @@ def _grams(k):
     return {k} if len(k) < 3 else {k[i : i + 3] for i in range(len(k) - 2)}
 
 
-def test_similar_pairs_recall(spark, sf0001):
+def test_similar_pairs_are_complete(spark, sf0001):
     keys = sorted({r.name_key for r in classify(inputs.snapshot(spark, sf0001)).filter("domestic").select("name_key").collect()})
     grams = {k: _grams(k) for k in keys}
     want = set()
@@ -56,8 +56,7 @@ def test_similar_pairs_recall(spark, sf0001):
         if j >= 0.8:
             want.add((a, b))
     got = {(r.key_a, r.key_b): r.similarity for r in profiles.similar_name_pairs(spark, sf0001).collect()}
-    assert set(got) <= want
-    assert len(set(got) & want) >= 0.9 * len(want)
+    assert set(got) == want
     for (a, b), s in got.items():
         assert abs(s - len(grams[a] & grams[b]) / len(grams[a] | grams[b])) < 1e-9
 

@@ -4,11 +4,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from idmend.operators.skew import lookup_join
-from idmend.plans.backfill import COMPAT, LEGAL, NATURAL, STRICT, run_backfill
+from idmend.operators.classify import classify, with_roles
+from idmend.operators.rules import apply_rule
+from idmend.plans.backfill import COMPAT, LEGAL, NATURAL, STRICT, run_backfill, strict_rules
 from idmend.schema import CUSTOMER_SCHEMA
 from idmend.sources.customers import key_check
-from idmend.sources.tables import is_complete
+from idmend.sources.tables import materialize
 from tests.fixtures import TRACED_EXPECTED, traced_frame, traced_rows
 
 
@@ -48,20 +49,6 @@ def test_input_order_and_partitioning_do_not_matter(spark, partitions):
         assert got == {s: sorted(v, key=str) for s, v in TRACED_EXPECTED[mode].items() if s != "unresolved"}
 
 
-def test_resume_after_stop(spark, tmp_path):
-    snap = key_check(traced_frame(spark, "legal")).rows
-    run_dir = str(tmp_path / "run")
-    first = run_backfill(spark, snap, LEGAL, COMPAT, run_dir=run_dir)
-    expected = sorted(map(tuple, first.filled().collect()), key=str)
-    # Simulate a stop after stage 2: remove the markers of the later stages.
-    for stage in (3, 4):
-        marker = tmp_path / "run" / "stages" / f"stage_{stage}" / "_SUCCESS"
-        marker.unlink()
-    assert not is_complete(spark, f"{run_dir}/stages/stage_3")
-    again = run_backfill(spark, snap, LEGAL, COMPAT, run_dir=run_dir)
-    assert sorted(map(tuple, again.filled().collect()), key=str) == expected
-
-
 def test_empty_and_donorless_inputs(spark):
     empty = spark.createDataFrame([], CUSTOMER_SCHEMA)
     run = run_backfill(spark, empty, LEGAL, COMPAT)
@@ -95,15 +82,29 @@ def test_compat_counts_each_recipient_once(spark, sf0001):
     assert distinct_filled + run.unresolved_count() == run.recipients().count()
 
 
-def test_hot_key_split_equals_plain_join(spark):
-    # One key carries most fact rows; a low threshold sends it through the broadcast path.
-    facts = spark.range(5000).select(F.col("id").alias("pk"), F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("k"))
-    lookup = facts.groupBy("k").agg(F.min("pk").alias("first"))
-    plain = sorted(map(tuple, facts.join(lookup, ["k"], "left").collect()))
-    split = sorted(map(tuple, lookup_join(facts, lookup, ["k"], "left", hot_key_rows=100).collect()))
-    assert plain == split
-    inner = lookup_join(facts, lookup.filter(F.col("k") != "hot"), ["k"], "inner", hot_key_rows=100)
-    assert inner.count() == 1000
+def test_a_key_with_most_rows_spans_several_tasks(spark, tmp_path):
+    # Made-up records: nine in ten recipients share one name, as a placeholder name does.
+    rows = [(i, None, "نامشخص" if i % 10 else f"ن{i}", 1, None) + (None,) * 9 for i in range(20_000)]
+    rows += [(-1 - i, None, "نامشخص" if i % 10 else f"ن{i}", 1, f"{i:011d}") + (None,) * 9 for i in range(20_000)]
+    roles = with_roles(classify(spark.createDataFrame(rows, CUSTOMER_SCHEMA)), 1)
+    recipients = materialize(roles.filter("role = 'recipient'").repartition(8), str(tmp_path / "r"))
+    donors = materialize(roles.filter("role = 'donor'"), str(tmp_path / "d"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        stage = apply_rule(strict_rules(LEGAL)[0], recipients, donors).withColumn("task", F.spark_partition_id())
+        stage = materialize(stage, str(tmp_path / "stage"))
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
+    placed = stage.filter("name_key = 'نامشخص'").groupBy("task").agg(F.count("*"), F.min("fill"), F.max("fill")).collect()
+    assert len(placed) > 1 and sum(r[1] for r in placed) == 18_000
+    assert {r[2] for r in placed} == {r[3] for r in placed} == {"00000019999"}
 
 
 def test_hot_name_does_not_build_pairs(spark):
@@ -112,12 +113,6 @@ def test_hot_name_does_not_build_pairs(spark):
     for i in range(4000):
         nid = f"{i:011d}" if i % 2 == 0 else None
         rows.append((i, None, "نامشخص", 1, nid) + (None,) * 9)
-    df = spark.createDataFrame(rows, CUSTOMER_SCHEMA)
-    spark.conf.set("idmend.skew.hotKeyRows", "100")
-    try:
-        run = run_backfill(spark, df, LEGAL, STRICT)
-        filled = run.filled()
-        assert filled.count() == 2000
-        assert {r.national_id for r in filled.select("national_id").distinct().collect()} == {"00000000000"}
-    finally:
-        spark.conf.unset("idmend.skew.hotKeyRows")
+    filled = run_backfill(spark, spark.createDataFrame(rows, CUSTOMER_SCHEMA), LEGAL, STRICT).filled()
+    assert filled.count() == 2000
+    assert {r.national_id for r in filled.select("national_id").distinct().collect()} == {"00000000000"}

@@ -84,6 +84,6 @@ def test_digits_before_a_line_break_are_not_digits_only(spark, tmp_path):
 
 def test_source_with_its_own_column_names(spark, tmp_path):
     table = customers(spark, {"pk": 4, "name": "n"})
-    named = {"pk": "Cust.Key", "name": "CustName"}
+    named = {c: c for c in table.columns} | {"pk": "Cust.Key", "name": "CustName"}
     table.withColumnsRenamed(named).write.parquet(str(tmp_path / "t"))
     assert read_customers(spark, str(tmp_path / "t"), named).collect() == table.collect()
