@@ -1,9 +1,8 @@
 """Removing byte strings that earlier documents have, with a run-length suffix index.
 
-``Repeats`` finds the runs of bytes that documents may share. Where the runs of one anchor
-differ, the run of the earliest document is indexed and the others are streamed through the
-index: matching statistics of fifty bytes or more mark what they share. Differing runs that
-match nothing indexed are compared among themselves.
+``Repeats`` finds the runs of bytes that documents may share. Where the runs of one anchor differ,
+each distinct run is indexed once, and all of them are streamed through the index: where a match is
+fifty bytes or longer, the index knows the earliest document that has these fifty bytes.
 """
 
 from __future__ import annotations
@@ -14,66 +13,42 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from idmend.llm.hashing import RangeHashes, byte_values
 from idmend.llm.inputs import read_table
 from idmend.llm.repeats import Repeats, Windows
 from idmend.llm.suffixes import RunLengthIndex
-from idmend.session import new_run_dir
-from idmend.sources.tables import materialize
 
 WINDOW = 50
 BYTE_WINDOWS = Windows(size=WINDOW, gram=20, words=False)
-#: Bytes of differing runs that one index task holds.
+#: Bytes of differing runs that one index holds.
 INDEX_BYTES = 1 << 20
 
 
-def _window_keys(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """String number, offset and hash of every window of ``strings``."""
-    sizes = np.array([len(s) for s in strings])
-    starts = np.cumsum(sizes) - sizes
-    counts = sizes - WINDOW + 1
-    which = np.repeat(np.arange(len(strings)), counts)
-    offset = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = starts[which] + offset
-    return which, offset, RangeHashes(byte_values(np.frombuffer(b"".join(strings), np.uint8)))(at, at + WINDOW)
+def _portions(contents: list[bytes], order: np.ndarray) -> list[np.ndarray]:
+    """``order`` in parts of about ``INDEX_BYTES`` bytes."""
+    ends = np.cumsum([len(contents[i]) for i in order])
+    return np.split(order, np.flatnonzero(np.diff(ends // INDEX_BYTES)) + 1)
 
 
-def earlier_windows(anchors: np.ndarray, documents: np.ndarray, contents: list[bytes]) -> list[np.ndarray]:
-    """For each distinct run: offsets of its windows that a document before ``documents`` has.
+def earlier_windows(documents: np.ndarray, contents: list[bytes]) -> list[np.ndarray]:
+    """For each run: offsets of its windows that a run of an earlier document has too.
 
-    Runs that share a window share its anchor, and all runs of an anchor must be given.
+    Runs are indexed in the order of their documents, one portion at a time, and each portion is
+    met by the runs from there on. So memory stays bounded however many runs share an anchor.
     """
-    order = np.lexsort((documents, anchors))
-    leads = np.zeros(len(anchors), bool)
-    leads[order] = np.concatenate([[True], anchors[order][1:] != anchors[order][:-1]])
-    indexed, streamed = np.flatnonzero(leads), np.flatnonzero(~leads)
-    found = [np.zeros(0, np.int32)] * len(anchors)
-    if not len(streamed):
-        return found
-    index = RunLengthIndex([contents[i] for i in indexed])
-    lengths, places = index.matching_statistics([contents[i] for i in streamed])
-    owners = documents[indexed][index.string_at(places)]
-    marked = (lengths >= WINDOW) & (owners < documents[streamed, None])
-    # What is still open is compared by window, with the indexed runs and with each other.
-    which, offset, keys = _window_keys(contents)
-    row = np.full(len(anchors), -1)
-    row[streamed] = np.arange(len(streamed))
-    settled = (row[which] >= 0) & marked[row[which], offset]
-    which_open, offset_open = which[~settled], offset[~settled]
-    _, group = np.unique(keys[~settled], return_inverse=True)
-    first = np.full(group.max(initial=0) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first, group, documents[which_open])
-    late = (first[group] < documents[which_open]) & (row[which_open] >= 0)
-    marked[row[which_open[late]], offset_open[late]] = True
-    for i, marks in zip(streamed, marked):
-        found[i] = np.flatnonzero(marks[: len(contents[i]) - WINDOW + 1]).astype(np.int32)
-    return found
+    marked = [np.zeros(len(c) - WINDOW + 1, bool) for c in contents]
+    portions = _portions(contents, np.argsort(documents, kind="stable"))
+    for n, indexed in enumerate(portions):
+        index = RunLengthIndex([contents[i] for i in indexed], documents[indexed], WINDOW)
+        for streamed in portions[n:]:
+            lengths, rows = index.matching_statistics([contents[i] for i in streamed])
+            found = (lengths >= WINDOW) & (index.earliest(rows) < documents[streamed, None])
+            for i, marks in zip(streamed, found):
+                marked[i] |= marks[: len(marked[i])]
+    return [np.flatnonzero(m).astype(np.int32) for m in marked]
 
 
 def _resolve(runs: pa.Table) -> pa.Table:
-    found = earlier_windows(
-        runs.column("anchor").to_numpy(), runs.column("first").to_numpy(), runs.column("content").to_pylist()
-    )
+    found = earlier_windows(runs.column("first").to_numpy(), runs.column("content").to_pylist())
     earlier = pa.array([x.tolist() for x in found], pa.list_(pa.int32()))
     return runs.select(["anchor", "digest", "first"]).append_column("earlier", earlier)
 
@@ -87,7 +62,7 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
     repeats = Repeats(documents, BYTE_WINDOWS)
     settled, branching = repeats.settle()
     distinct = branching.groupBy("anchor", "digest").agg(F.min("doc_id").alias("first"), F.first("content").alias("content"))
-    distinct = materialize(distinct, new_run_dir(documents.sparkSession, "byte-repeats"))
+    distinct = repeats.scratch.write(distinct, "distinct")
     size = distinct.agg(F.sum(F.octet_length("content"))).first()[0] or 0
     resolved = (
         distinct.withColumn("part", F.pmod(F.xxhash64("anchor"), F.lit(max(16, size // INDEX_BYTES))))

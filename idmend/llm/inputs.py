@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Bytes of text that one step of a worker holds at a time; a longer single text is a step of its own.
 STEP_BYTES = 2 << 20
+#: Rows of a step at most: what a worker derives from each text can be larger than a short text.
+STEP_ROWS = 2048
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,7 +21,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def steps(
     batches: Iterator[pa.RecordBatch], column: str = "text", most: int = STEP_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each piece holds about ``most`` bytes of ``column``.
+    """Cut record batches into pieces of about ``most`` bytes of ``column`` and at most ``STEP_ROWS`` rows.
 
     Long texts then cost a worker the memory of one text, not of a whole batch of them.
     """
@@ -27,7 +29,7 @@ def steps(
         sizes = pa.compute.binary_length(batch.column(batch.schema.get_field_index(column))).to_pylist()
         start, held = 0, 0
         for i, size in enumerate(sizes):
-            if held and held + (size or 0) > most:
+            if i - start == STEP_ROWS or (held and held + (size or 0) > most):
                 yield batch.slice(start, i - start)
                 start, held = i, 0
             held += size or 0

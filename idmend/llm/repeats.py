@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructType
 
 from idmend.llm.hashing import RangeHashes, Words, byte_values, text_bytes
@@ -32,8 +32,12 @@ from idmend.llm.scratch import Scratch
 #: Bytes of text in a block, and of text for each task that owns anchors.
 BLOCK_BYTES = 2 << 20
 BYTES_PER_OWNER = 4 << 20
-#: Bits of a row number that count the rows of one block; an Arrow batch has fewer rows.
+#: Bits of a row number that count the rows of one block; ``steps`` gives fewer rows.
 ROW_BITS = 14
+#: Bits that count the rows of a bundle of eight blocks, which tasks read as one, and bytes of
+#: text for each bucket of the written table.
+BUNDLE_BITS = ROW_BITS + 3
+BUCKET_BYTES = 16 << 20
 
 
 def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
@@ -127,10 +131,22 @@ def _shared_anchors(messages: pa.Table) -> pa.Table:
     )
 
 
-def _with_fields(schema: StructType, before: str, after: str) -> StructType:
-    """``schema`` with the fields of two DDL strings around it."""
-    first = StructType.fromDDL(before).fields if before else []
-    return StructType(first + schema.fields + StructType.fromDDL(after).fields)
+def _with_fields(schema: StructType, added: str) -> StructType:
+    """``schema`` with the fields of a DDL string after it."""
+    return StructType(schema.fields + StructType.fromDDL(added).fields)
+
+
+def _bundle(row: str) -> Column:
+    return F.shiftright(row, BUNDLE_BITS)
+
+
+def _blocks(texts: pa.Table) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The blocks of a bundle by number, each with its rows in the order in which they were dealt."""
+    texts = texts.sort_by("row")
+    blocks = np.array(texts.column("row")) >> ROW_BITS
+    for block in np.unique(blocks):
+        low, high = np.searchsorted(blocks, [block, block + 1])
+        yield int(block), texts.slice(low, high - low).combine_chunks().to_batches()[0]
 
 
 class Repeats:
@@ -149,12 +165,19 @@ class Repeats:
         owners = max(16, size // BYTES_PER_OWNER)
         rest = [documents[c] for c in documents.columns if c not in ("doc_id", "text")]
         packed = documents.select("doc_id", "text", F.struct(F.lit(0).alias("__"), *rest).alias("rest"))
-        dealt = self.scratch.write(self._deal(packed, owners), "blocks")
-        messages = dealt.select(F.expr("shiftright(row, 14)").alias("block"), F.inline("messages"))
+        # The only copy of the texts. Its bundles stay where they are from here on: anchors, runs
+        # and spans come to them.
+        dealt = self._deal(packed, owners).withColumn("bundle", _bundle("row"))
+        dealt = self.scratch.write_buckets(dealt, "texts", "bundle", max(16, size // BUCKET_BYTES))
+        messages = dealt.select(F.shiftright("row", ROW_BITS).alias("block"), F.inline("messages"))
         answers = messages.groupBy("owner").applyInArrow(_shared_anchors, "block long, owner int, shared binary")
-        self.texts = self.scratch.write(self._mark(dealt.drop("messages"), answers, owners), "texts")
-        self.scratch.remove("blocks")
-        self.runs = self.texts.select("row", "doc_id", F.inline("runs"))
+        self.texts = dealt.drop("messages")
+        self.runs = self.scratch.write(self._mark(answers, owners), "runs")
+
+    def _with_bundles(self, columns: list[str], met: DataFrame, apply, schema: str | StructType) -> DataFrame:
+        """Call ``apply`` for each bundle of texts with the rows of ``met`` that have its ``bundle``."""
+        texts = self.texts.select("bundle", "row", *columns)
+        return texts.groupBy("bundle").cogroup(met.groupBy("bundle")).applyInArrow(apply, schema)
 
     def _deal(self, packed: DataFrame, owners: int) -> DataFrame:
         windows = self.windows
@@ -173,35 +196,38 @@ class Repeats:
                 sent = [{"owner": o, "keys": k.tobytes()} for o, k in zip(found.tolist(), parts)]
                 rows = first + (block << ROW_BITS) + np.arange(batch.num_rows)
                 column = pa.array([sent] + [[]] * (batch.num_rows - 1), message)
-                yield pa.RecordBatch.from_arrays([pa.array(rows), *batch.columns, column], ["row", *batch.schema.names, "messages"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows), column], [*batch.schema.names, "row", "messages"])
 
-        schema = _with_fields(packed.schema, "row long", "messages array<struct<owner:int,keys:binary>>")
+        schema = _with_fields(packed.schema, "row long, messages array<struct<owner:int,keys:binary>>")
         return packed.mapInArrow(deal, schema)
 
-    def _mark(self, dealt: DataFrame, answers: DataFrame, owners: int) -> DataFrame:
+    def _mark(self, answers: DataFrame, owners: int) -> DataFrame:
         windows = self.windows
-
-        def mark(block: pa.Table, answer: pa.Table) -> pa.Table:
-            block = block.drop_columns(["block"]).combine_chunks()
-            texts = block.column("text").combine_chunks() if block.num_rows else pa.array([], pa.string())
-            texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
-            text, at, count, anchors, digest = windows.runs(texts)
-            ids = block.column("doc_id")
-            real = np.flatnonzero(ids.is_valid().to_numpy()[text])
-            text, at, count, anchors, digest = (x[real] for x in (text, at, count, anchors, digest))
-            _, _, where, _ = _distinct(anchors, ids.fill_null(0).to_numpy()[text], owners)
-            answer = answer.sort_by("owner")
-            shared = np.frombuffer(b"".join(answer.column("shared").to_pylist()), bool)
-            keep = shared[where] if len(where) else np.zeros(0, bool)
-            text, at, count, anchors, digest = (x[keep] for x in (text, at, count, anchors, digest))
-            bounds = np.searchsorted(text, np.arange(block.num_rows + 1)).astype(np.int32)
-            fields = [at.astype(np.int32), count.astype(np.int32), anchors.view(np.int64), digest.view(np.int64)]
-            runs = pa.StructArray.from_arrays([pa.array(f) for f in fields], ["at", "windows", "anchor", "digest"])
-            return block.append_column("runs", pa.ListArray.from_arrays(pa.array(bounds), runs))
-
-        schema = _with_fields(dealt.schema, "", "runs array<struct<at:int,windows:int,anchor:long,digest:long>>")
-        blocks = dealt.withColumn("block", F.expr("shiftright(row, 14)")).groupBy("block")
-        return blocks.cogroup(answers.groupBy("block")).applyInArrow(mark, schema)
+        names = ["row", "doc_id", "at", "windows", "anchor", "digest"]
+        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+
+        def mark(texts: pa.Table, answer: pa.Table) -> pa.Table:
+            """The runs of a bundle whose anchors other documents have too."""
+            answer, found = answer.sort_by([("block", "ascending"), ("owner", "ascending")]), []
+            answered = np.array(answer.column("block"))
+            for block, part in _blocks(texts):
+                text, at, count, anchors, digest = windows.runs(part.column("text"))
+                ids = part.column("doc_id")
+                real = np.flatnonzero(ids.is_valid().to_numpy(zero_copy_only=False)[text])
+                text, at, count, anchors, digest = (x[real] for x in (text, at, count, anchors, digest))
+                ids = ids.fill_null(0).to_numpy()[text]
+                _, _, where, _ = _distinct(anchors, ids, owners)
+                low, high = np.searchsorted(answered, [block, block + 1])
+                shared = np.frombuffer(b"".join(answer.column("shared")[low:high].to_pylist()), bool)
+                keep = np.flatnonzero(shared[where]) if len(where) else where
+                rows = part.column("row").to_numpy()[text]
+                fields = rows, ids, at, count, anchors.view(np.int64), digest.view(np.int64)
+                found.append([pa.array(x[keep], k) for x, k in zip(fields, kinds)])
+            return pa.concat_tables([pa.table(x, names) for x in found] or [pa.table([pa.array([], k) for k in kinds], names)])
+
+        answers = answers.withColumn("bundle", F.shiftright("block", BUNDLE_BITS - ROW_BITS))
+        schema = "row long, doc_id long, at int, windows int, anchor long, digest long"
+        return self._with_bundles(["doc_id", "text"], answers, mark, schema)
 
     def settle(self) -> tuple[DataFrame, DataFrame]:
         """Repeated runs that are settled (row, at, windows), and the runs of branching anchors.
@@ -221,29 +247,23 @@ class Repeats:
         met = self.runs.join(owned, "anchor")
         met = self.scratch.write(met.filter("low < high or doc_id > first"), "met")
         settled = met.filter("low = high").select("row", "at", "windows")
-        open_runs = met.filter("low < high").groupBy("row").agg(
-            F.collect_list(F.struct("at", "windows", "anchor", "digest")).alias("open")
-        )
-        joined = self.texts.select("row", "doc_id", "text").join(open_runs, "row")
+        open_runs = met.filter("low < high").select(_bundle("row").alias("bundle"), "row", "doc_id", "at", "windows", "anchor", "digest")
         schema = "row long, doc_id long, at int, windows int, anchor long, digest long, content binary"
-        return settled, self.scratch.write(joined.mapInArrow(self._contents(), schema), "open")
+        return settled, self.scratch.write(self._with_bundles(["text"], open_runs, self._contents(), schema), "open")
 
     def _contents(self):
         windows = self.windows
 
-        def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in steps(batches):
-                rows = []
-                for row, doc_id, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
-                    data = text.encode()
-                    units = data.split() if windows.words else data
-                    for run in runs:
-                        held = windows.content(units, run["at"], run["windows"])
-                        held = b" ".join(held) if windows.words else held
-                        rows.append((row, doc_id, run["at"], run["windows"], run["anchor"], run["digest"], held))
-                names = ["row", "doc_id", "at", "windows", "anchor", "digest", "content"]
-                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+        def contents(texts: pa.Table, runs: pa.Table) -> pa.Table:
+            held = dict(zip(texts.column("row").to_pylist(), texts.column("text")))
+            runs, last, units, found = runs.drop_columns(["bundle"]).sort_by("row"), None, None, []
+            for row, at, count in zip(*(runs.column(c).to_pylist() for c in ("row", "at", "windows"))):
+                if row != last:
+                    last, units = row, held[row].as_py().encode()
+                    units = units.split() if windows.words else units
+                content = windows.content(units, at, count)
+                found.append(b" ".join(content) if windows.words else content)
+            return runs.append_column("content", pa.array(found, pa.binary()))
 
         return contents
 
@@ -254,37 +274,33 @@ class Repeats:
         ``kept``, the bytes that stay; for words, those that stay joined by one space.
         """
         windows = self.windows
-        by_row = spans.groupBy("row").agg(F.collect_list(F.struct("at", "windows")).alias("spans"))
-        live = self.texts.filter(F.size("runs") > 0).drop("runs").join(by_row, "row", "left")
-        rest = self.texts.filter(F.size("runs") == 0).drop("runs").withColumn("spans", F.lit(None).cast(live.schema["spans"].dataType))
-        made = "n_units long, n_removed long, n_spans long, kept binary"
-
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in steps(batches):
-                out = []
-                for text, held in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-                    data = (text or "").encode()
-                    units = data.split() if windows.words else data
-                    if not held:
-                        out.append((len(units), 0, 0, b" ".join(units) if windows.words else data))
-                        continue
-                    edge = np.zeros(len(units) + 1, np.int64)
-                    np.add.at(edge, [s["at"] for s in held], 1)
-                    np.add.at(edge, [s["at"] + s["windows"] + windows.size - 1 for s in held], -1)
-                    gone = np.cumsum(edge[:-1]) > 0
-                    starts = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-                    if windows.words:
-                        kept = b" ".join([units[i] for i in np.flatnonzero(~gone)])
-                    else:
-                        kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-                    out.append((len(units), int(gone.sum()), starts, kept))
-                n_units, n_removed, n_spans, kept = zip(*out)
-                columns = [pa.array(x, pa.int64()) for x in (n_units, n_removed, n_spans)] + [pa.array(kept, pa.binary())]
-                base = batch.select(["doc_id", "text", "rest"])
-                yield pa.RecordBatch.from_arrays(
-                    [*base.columns, *columns], [*base.schema.names, "n_units", "n_removed", "n_spans", "kept"]
-                )
-
-        both = live.unionByName(rest).drop("row")
-        schema = _with_fields(both.drop("spans").schema, "", made)
-        return both.mapInArrow(cut, schema)
+        columns = ["doc_id", "text", "rest"]
+
+        def cut(texts: pa.Table, spans: pa.Table) -> pa.Table:
+            spans = spans.sort_by("row")
+            rows, at, count = (np.array(spans.column(c)) for c in ("row", "at", "windows"))
+            out = []
+            for row, text in zip(texts.column("row").to_pylist(), texts.column("text")):
+                data = (text.as_py() or "").encode()
+                units = data.split() if windows.words else data
+                low, high = np.searchsorted(rows, [row, row + 1])
+                if low == high:
+                    out.append((len(units), 0, 0, b" ".join(units) if windows.words else data))
+                    continue
+                edge = np.zeros(len(units) + 1, np.int64)
+                np.add.at(edge, at[low:high], 1)
+                np.add.at(edge, at[low:high] + count[low:high] + windows.size - 1, -1)
+                gone = np.cumsum(edge[:-1]) > 0
+                starts = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+                if windows.words:
+                    kept = b" ".join([units[i] for i in np.flatnonzero(~gone)])
+                else:
+                    kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
+                out.append((len(units), int(gone.sum()), starts, kept))
+            n_units, n_removed, n_spans, kept = zip(*out) if out else ((),) * 4
+            made = [pa.array(x, pa.int64()) for x in (n_units, n_removed, n_spans)] + [pa.array(kept, pa.binary())]
+            return pa.table([*texts.select(columns).columns, *made], [*columns, "n_units", "n_removed", "n_spans", "kept"])
+
+        schema = _with_fields(self.texts.select(columns).schema, "n_units long, n_removed long, n_spans long, kept binary")
+        spans = spans.select(_bundle("row").alias("bundle"), "row", "at", "windows")
+        return self._with_bundles(columns, spans, cut, schema)

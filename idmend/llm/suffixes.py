@@ -10,10 +10,12 @@ import numpy as np
 _PACKED = 7
 
 
-def _suffix_array(text: np.ndarray, longest: int) -> np.ndarray:
+def _suffix_array(text: np.ndarray, longest: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Order of all suffixes, each ending at its end mark (0); equal ones in text order.
 
-    Ranks of prefixes are doubled in length until they cover the longest string.
+    Ranks of prefixes are doubled in length until they cover the longest string. The second result
+    says for each suffix in this order whether it starts with other ``window`` symbols than the one
+    before: two ranks of shorter prefixes tell, one from its start and one up to the window's end.
     """
     n = len(text)
     ends = np.flatnonzero(text == 0)
@@ -26,8 +28,12 @@ def _suffix_array(text: np.ndarray, longest: int) -> np.ndarray:
     length = _PACKED
     while True:
         _, rank = np.unique(key, return_inverse=True)
+        if length <= window < 2 * length:
+            start, rest = rank, rank[np.minimum(np.arange(n) + window - length, n - 1)]
         if length > longest:
-            return np.argsort(rank, kind="stable")
+            order = np.argsort(rank, kind="stable")
+            start, rest = start[order], rest[order]
+            return order, np.append(True, (start[1:] != start[:-1]) | (rest[1:] != rest[:-1]))
         ahead = np.arange(n) + length
         later = np.where(ahead <= end, rank[np.minimum(ahead, n - 1)] + 1, 0)
         key, length = (rank + 1) * np.int64(n + 2) + later, 2 * length
@@ -36,16 +42,18 @@ def _suffix_array(text: np.ndarray, longest: int) -> np.ndarray:
 class RunLengthIndex:
     """Burrows-Wheeler transform of ``strings``, kept as runs with the suffix positions at run ends.
 
-    Holds the text, one entry per run, and nothing per suffix.
+    Beside the text it holds one entry per run, and one per distinct string of ``window`` bytes: the
+    smallest of the ``owners`` of the strings that have it. No string may be shorter than ``window``.
     """
 
-    def __init__(self, strings: Sequence[bytes]) -> None:
+    def __init__(self, strings: Sequence[bytes], owners: np.ndarray, window: int) -> None:
         data = np.frombuffer(b"".join(s + b"\0" for s in strings), np.uint8).astype(np.int64) + 1
         lengths = np.array([len(s) + 1 for s in strings])
-        self.starts = np.concatenate([[0], np.cumsum(lengths)])
-        data[self.starts[1:] - 1] = 0
+        data[np.cumsum(lengths) - 1] = 0
         self.text = data
-        order = _suffix_array(data, int(lengths.max()))
+        order, differs = _suffix_array(data, int(lengths.max()), window)
+        self.window_rows = np.flatnonzero(differs)
+        self.first_owner = np.minimum.reduceat(np.repeat(owners, lengths)[order], self.window_rows)
         before = data[order - 1]
         first = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
         last = np.append(first[1:], len(before)) - 1
@@ -72,7 +80,7 @@ class RunLengthIndex:
         return length
 
     def matching_statistics(self, patterns: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """For each position of each pattern, the longest match that starts there, and where it stands.
+        """For each position of each pattern, the longest match that starts there, and its row in the index.
 
         Both results have a row per pattern. All patterns are read in step, from the last symbol
         to the first: a match grows while the row's run has the next symbol, and otherwise moves
@@ -82,7 +90,7 @@ class RunLengthIndex:
         symbols = np.zeros((len(patterns), longest), np.int64)
         for i, p in enumerate(patterns):
             symbols[i, longest - len(p) :] = np.frombuffer(p, np.uint8).astype(np.int64) + 1
-        lengths, places = np.zeros(symbols.shape, np.int64), np.zeros(symbols.shape, np.int64)
+        lengths, rows = np.zeros(symbols.shape, np.int64), np.zeros(symbols.shape, np.int64)
         row = np.zeros(len(patterns), np.int64)
         place, length = np.full(len(patterns), self.at_first[0]), np.zeros(len(patterns), np.int64)
         for i in range(longest - 1, -1, -1):
@@ -107,13 +115,13 @@ class RunLengthIndex:
             row = np.where(grown, self.target[run] + row - self.first[run], 0)
             place = np.where(grown, place - 1, self.at_first[0])
             length = np.where(grown, length + 1, 0)
-            lengths[:, i], places[:, i] = length, place
+            lengths[:, i], rows[:, i] = length, row
         for i, p in enumerate(patterns):
             if len(p) < longest:
-                lengths[i, : len(p)], places[i, : len(p)] = lengths[i, longest - len(p) :], places[i, longest - len(p) :]
+                lengths[i, : len(p)], rows[i, : len(p)] = lengths[i, longest - len(p) :], rows[i, longest - len(p) :]
                 lengths[i, len(p) :] = 0
-        return lengths, places
+        return lengths, rows
 
-    def string_at(self, places: np.ndarray) -> np.ndarray:
-        """The number of the string that holds each text position."""
-        return np.searchsorted(self.starts, places, side="right") - 1
+    def earliest(self, rows: np.ndarray) -> np.ndarray:
+        """The smallest owner of the window that starts at each of ``rows``."""
+        return self.first_owner[np.searchsorted(self.window_rows, rows, side="right") - 1]

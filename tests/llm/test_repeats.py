@@ -1,12 +1,16 @@
 """Repeated words and bytes against a brute-force search over all earlier documents."""
 
 import hashlib
+import random
 import re
 
+import numpy as np
 import pytest
 from corpus import odd_rows, shared_passages
 
-from idmend.llm.byte_repeats import drop_repeated_bytes, remove_repeated_bytes
+from idmend.llm import byte_repeats
+from idmend.llm.byte_repeats import BYTE_WINDOWS, drop_repeated_bytes, remove_repeated_bytes
+from idmend.llm.repeats import Repeats
 from idmend.llm.substrings import remove_repeated_words
 
 WORD = re.compile(rb"[^\x20\x09-\x0d]+")
@@ -57,3 +61,37 @@ def test_empty_table_and_clashing_columns(spark):
     kept = drop_repeated_bytes(spark.createDataFrame(rows, schema)).orderBy("doc_id").collect()
     assert kept[0] == rows[0]
     assert kept[1].text == "ä." and kept[1][2:] == rows[1][2:]
+
+
+def test_index_finds_windows_of_earlier_documents(monkeypatch):
+    rng = random.Random(5)
+    pool = [bytes(rng.choices(b"ab", k=70)) for _ in range(12)] + [b"ab" * 35, b"a" * 70]
+    contents, documents = [], []
+    for i in range(120):
+        text = rng.choice(pool) + rng.choice(pool)
+        at = rng.randrange(60)
+        contents.append(text[at : at + rng.randint(50, 80)])
+        documents.append(rng.randrange(60))
+    want = []
+    for doc, text in zip(documents, contents):
+        parts = [text[k : k + 50] for k in range(len(text) - 49)]
+        want.append([k for k, w in enumerate(parts) if any(d < doc and w in c for d, c in zip(documents, contents))])
+    for size in (1 << 20, 500):
+        monkeypatch.setattr(byte_repeats, "INDEX_BYTES", size)
+        assert [x.tolist() for x in byte_repeats.earlier_windows(np.array(documents), contents)] == want
+
+
+def test_windows_of_texts_that_differ_around_them_need_the_index(spark, monkeypatch):
+    rows = shared_passages(30, seed=8)
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    want = expected(rows, 50, list, bytes)
+    assert found(remove_repeated_bytes(df)) == want
+    monkeypatch.setattr(byte_repeats, "earlier_windows", lambda documents, contents: [np.zeros(0, np.int32)] * len(contents))
+    assert found(remove_repeated_bytes(df)) != want
+
+
+def test_texts_are_not_shuffled_after_they_are_written(spark):
+    repeats = Repeats(spark.createDataFrame(odd_rows(), "doc_id long, text string"), BYTE_WINDOWS)
+    plan = repeats.remove(repeats.settle()[0])._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.split("\n") if "Exchange" in line]
+    assert len([x for x in shuffled if "hashpartitioning(bundle" in x]) == 1, plan
