@@ -21,6 +21,8 @@ DIMENSIONS = ("source", "lang", "topic")
 TEMPERATURE = {"source": 0.5, "lang": 0.7, "topic": 0.8}
 #: The sweeps end when no share is off its target by more than this fraction.
 TOLERANCE = 1e-4
+#: Sweeps in a row that bring the shares less than a hundredth closer before the targets count as contradictory.
+PATIENCE = 3
 #: Topics by what a text contains; the first rule that holds names the topic, else it is prose.
 TOPICS = (("legal", r"(?i)licen[sc]e"), ("contacts", r"\S@\S|\(\d{3}\) ?\d{3}"), ("tables", r" \| "), ("markup", r"</?\w+>"))
 
@@ -45,38 +47,40 @@ def tempered_targets(cells: DataFrame, temperature: dict[str, float]) -> dict[st
     return out
 
 
+def _shares(cells: DataFrame, name: str, target: DataFrame, total: int) -> DataFrame:
+    """``value, factor``: by how much the weighted tokens of each value miss their target share."""
+    held = cells.groupBy(F.col(name).alias("value")).agg((F.sum(F.col("weight") * F.col("tokens")) / total).alias("held"))
+    wanted = target.select(F.col(name).alias("wanted"), "share")
+    joined = held.join(wanted, F.col("value").eqNullSafe(F.col("wanted")), "left")
+    return joined.select("value", F.when(F.col("held") > 0, F.coalesce(F.col("share") / F.col("held"), F.lit(0.0))).otherwise(0.0).alias("factor"))
+
+
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOLERANCE) -> DataFrame:
     """``cells`` (dimensions, tokens) with ``weight``, the factor on tokens that meets all targets.
 
     ``targets`` has (value, share) for each dimension; a value without a target gets weight 0.
-    Weights keep the total number of tokens. Targets that contradict each other, because cells
-    are missing, make the sweeps stall; the weights of the last sweep that came closer are kept.
+    Weights keep the total number of tokens. Targets can contradict each other because cells are
+    missing. Then no weights meet them all, and those of the sweep that came closest are returned,
+    once ``PATIENCE`` sweeps in a row have hardly come closer.
     """
-    spark = cells.sparkSession
-    run = new_run_dir(spark, "mixing")
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    run = new_run_dir(cells.sparkSession, "mixing")
+    total = cells.agg(F.sum("tokens")).first()[0] or 1
     targets = {k: materialize(t, f"{run}/target-{k}") for k, t in targets.items()}
-    current, best, sweep = cells.withColumn("weight", F.lit(1.0)), None, 0
+    current, best, least, stalled, sweep = cells.withColumn("weight", F.lit(1.0)), None, float("inf"), 0, 0
     while True:
-        gaps = []
         for name, target in targets.items():
-            held = current.groupBy(name).agg((F.sum(F.col("weight") * F.col("tokens")) / total).alias("held"))
-            factor = held.alias("h").join(target.alias("t"), F.col(f"h.{name}").eqNullSafe(F.col(f"t.{name}")), "left")
-            factor = factor.select(
-                F.col(f"h.{name}").alias("value"),
-                F.coalesce(F.col("share") / F.col("held"), F.lit(0.0)).alias("factor"),
-            )
-            gap = f"gap_{name}"
-            joined = current.join(factor, current[name].eqNullSafe(factor["value"])).drop("value")
-            current = joined.withColumn(gap, F.when(F.col("factor") > 0, F.abs(F.log("factor"))).otherwise(0.0))
-            current = current.withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
-            gaps.append(gap)
-        swept = materialize(current, f"{run}/sweep-{sweep}")
-        worst = swept.agg(F.max(F.greatest(*gaps))).first()[0] or 0.0
-        current = swept.drop(*gaps)
-        if worst <= tolerance or best is not None and worst >= best:
-            return current
-        best, sweep = worst, sweep + 1
+            factors = _shares(current, name, target, total)
+            joined = current.join(factors, current[name].eqNullSafe(factors["value"])).drop("value")
+            current = joined.withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
+        current = materialize(current, f"{run}/sweep-{sweep}")
+        missed = [_shares(current, name, t, total).select("factor") for name, t in targets.items()]
+        gap = reduce(DataFrame.unionAll, missed).filter("factor > 0").agg(F.max(F.abs(F.log("factor")))).first()[0] or 0.0
+        stalled = stalled + 1 if gap > 0.99 * least else 0
+        if gap < least:
+            best, least = current, gap
+        if least <= tolerance or stalled == PATIENCE:
+            return best
+        sweep += 1
 
 
 def mix_documents(

@@ -1,12 +1,13 @@
 """Toxicity by held-out accuracy, decontamination by planted passages, mixing by its target shares."""
 
+import math
 import random
 
 from corpus import WORDS, odd_rows, prose
 from pyspark.sql import functions as F
 
 from idmend.llm.decontamination import drop_leaks, find_leaks
-from idmend.llm.mixing import mix_documents
+from idmend.llm.mixing import mix_documents, rake
 from idmend.llm.toxicity import drop_toxic, score_documents
 
 # Made-up insults: the model learns its lexicon from the labels, not from a list.
@@ -90,3 +91,39 @@ def test_mixture_of_odd_rows(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
     assert mix_documents(documents).count() == len(rows)
     assert mix_documents(documents.limit(0)).count() == 0
+
+
+def plain_raking(cells, targets, tolerance=1e-4):
+    """Weights of ``cells`` {(a, b): tokens} from the sweep that comes closest to ``targets``."""
+    total, weight, best, least, stalled = sum(cells.values()), dict.fromkeys(cells, 1.0), None, math.inf, 0
+
+    def factors(i):
+        held = {}
+        for c, n in cells.items():
+            held[c[i]] = held.get(c[i], 0) + weight[c] * n / total
+        return {v: targets[i].get(v, 0) / h if h else 0 for v, h in held.items()}
+
+    while True:
+        for i in (0, 1):
+            by = factors(i)
+            weight = {c: w * by[c[i]] for c, w in weight.items()}
+        gap = max(abs(math.log(f)) for i in (0, 1) for f in factors(i).values() if f)
+        stalled = stalled + 1 if gap > 0.99 * least else 0
+        if gap < least:
+            best, least = weight, gap
+        if least <= tolerance or stalled == 3:
+            return best, least
+
+
+def test_weights_match_plain_raking(spark):
+    cells = {("web", "en"): 900, ("web", "de"): 50, ("books", "en"): 30, (None, "de"): 20, (None, None): 5}
+    fair = ({"web": 0.6, "books": 0.2, None: 0.2}, {"en": 0.7, "de": 0.2, None: 0.1})
+    # Books are English only, so they cannot hold more than English may.
+    contradictory = ({"web": 0.1, "books": 0.8, None: 0.1}, {"en": 0.3, "de": 0.6, None: 0.1})
+    df = spark.createDataFrame([(*c, n) for c, n in cells.items()], "source string, lang string, tokens long")
+    for targets, reachable in ((fair, True), (contradictory, False)):
+        frames = {d: spark.createDataFrame(list(t.items()), f"{d} string, share double") for d, t in zip(("source", "lang"), targets)}
+        found = {(r.source, r.lang): r.weight for r in rake(df, frames).collect()}
+        want, gap = plain_raking(cells, targets)
+        assert (gap <= 1e-4) == reachable
+        assert found.keys() == want.keys() and all(math.isclose(found[c], want[c], rel_tol=1e-9) for c in want)
