@@ -246,6 +246,7 @@ class Repeats:
         owned = self.scratch.write(owned.filter("first < last").drop("last"), "owned")
         met = self.runs.join(owned, "anchor")
         met = self.scratch.write(met.filter("low < high or doc_id > first"), "met")
+        self.scratch.remove("runs", "owned")
         settled = met.filter("low = high").select("row", "at", "windows")
         open_runs = met.filter("low < high").select(_bundle("row").alias("bundle"), "row", "doc_id", "at", "windows", "anchor", "digest")
         schema = "row long, doc_id long, at int, windows int, anchor long, digest long, content binary"
