@@ -21,6 +21,8 @@ WINDOW = 50
 BYTE_WINDOWS = Windows(size=WINDOW, gram=20, words=False)
 #: Bytes of differing runs that one index holds.
 INDEX_BYTES = 1 << 20
+#: Bytes of differing runs that are dealt to one group; small indexes stay in a core's cache.
+GROUP_BYTES = 1 << 18
 
 
 def _portions(contents: list[bytes], order: np.ndarray) -> list[np.ndarray]:
@@ -65,7 +67,7 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
     distinct = repeats.scratch.write(distinct, "distinct")
     size = distinct.agg(F.sum(F.octet_length("content"))).first()[0] or 0
     resolved = (
-        distinct.withColumn("part", F.pmod(F.xxhash64("anchor"), F.lit(max(16, size // INDEX_BYTES))))
+        distinct.withColumn("part", F.pmod(F.xxhash64("anchor"), F.lit(max(16, size // GROUP_BYTES))))
         .groupBy("part")
         .applyInArrow(_resolve, "anchor long, digest long, first long, earlier array<int>")
     )

@@ -10,6 +10,17 @@ import numpy as np
 _PACKED = 7
 
 
+def _sorted(keys: np.ndarray, below: int) -> tuple[np.ndarray, np.ndarray]:
+    """``keys``, all smaller than ``below``, in order, and where each stood; equal ones as they come."""
+    bits = len(keys).bit_length()
+    if below << bits >= 1 << 63:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+    # Numbers are sorted several times faster than positions are, so each key carries its own.
+    packed = np.sort((keys << bits) | np.arange(len(keys)))
+    return packed >> bits, packed & ((1 << bits) - 1)
+
+
 def _suffix_array(text: np.ndarray, longest: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Order of all suffixes, each ending at its end mark (0); equal ones in text order.
 
@@ -25,18 +36,18 @@ def _suffix_array(text: np.ndarray, longest: int, window: int) -> tuple[np.ndarr
         symbol = padded[i : i + n]
         key = (key << 9) | np.where(alive, symbol, 0)
         alive &= symbol > 0
-    length = _PACKED
+    length, below, rank = _PACKED, 1 << 63, np.empty(n, np.int64)
     while True:
-        _, rank = np.unique(key, return_inverse=True)
+        keys, order = _sorted(key, below)
+        rank[order] = np.cumsum(np.append(False, keys[1:] != keys[:-1]))
         if length <= window < 2 * length:
-            start, rest = rank, rank[np.minimum(np.arange(n) + window - length, n - 1)]
+            start, rest = rank.copy(), rank[np.minimum(np.arange(n) + window - length, n - 1)]
         if length > longest:
-            order = np.argsort(rank, kind="stable")
             start, rest = start[order], rest[order]
             return order, np.append(True, (start[1:] != start[:-1]) | (rest[1:] != rest[:-1]))
         ahead = np.arange(n) + length
         later = np.where(ahead <= end, rank[np.minimum(ahead, n - 1)] + 1, 0)
-        key, length = (rank + 1) * np.int64(n + 2) + later, 2 * length
+        key, length, below = (rank + 1) * np.int64(n + 2) + later, 2 * length, (n + 2) ** 2
 
 
 class RunLengthIndex:
