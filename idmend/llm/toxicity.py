@@ -80,9 +80,9 @@ def features_of(text: str | None, lexicon: dict[str, float]) -> list[float]:
     ]
 
 
-def with_features(documents: DataFrame, lexicon: dict[str, float]) -> DataFrame:
-    """``documents`` (its columns but text) with a double column for each of ``FEATURES``."""
-    kept = [f for f in documents.schema.fields if f.name != "text"]
+def with_features(documents: DataFrame, lexicon: dict[str, float], keep_text: bool = False) -> DataFrame:
+    """``documents`` (its columns but text, unless ``keep_text``) with a double column for each of ``FEATURES``."""
+    kept = [f for f in documents.schema.fields if keep_text or f.name != "text"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
@@ -172,12 +172,12 @@ class ToxicityModel:
         level = F.when((at < 1) | (x1 <= x0), y0).otherwise(y0 + (y1 - y0) * (raw - x0) / (x1 - x0))
         return 0.998 * level + 0.002 * raw
 
-    def score(self, documents: DataFrame) -> DataFrame:
-        """``documents`` without text and with ``score``, from 0 to 1."""
+    def score(self, documents: DataFrame, keep_text: bool = False) -> DataFrame:
+        """``documents`` with ``score``, from 0 to 1, and without text unless ``keep_text``."""
+        keep = [c for c in documents.columns if keep_text or c != "text"]
         if self.trees is None:
-            return documents.drop("text").withColumn("score", F.lit(self.prior))
-        scored = self.trees.transform(self._assembled(with_features(documents, self.lexicon)))
-        keep = [c for c in documents.columns if c != "text"]
+            return documents.select(*keep, F.lit(self.prior).alias("score"))
+        scored = self.trees.transform(self._assembled(with_features(documents, self.lexicon, keep_text)))
         return scored.select(*keep, self._calibrated(vector_to_array("probability")[1]).alias("score"))
 
 
@@ -222,8 +222,9 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``documents`` that are not predicted to be toxic, with their own columns."""
     model = ToxicityModel.fit(training_texts(documents, labels))
-    scored = model.score(documents.select(F.struct(*(documents[c] for c in documents.columns)).alias("row"), "text"))
-    return scored.filter("score < 0.5").select("row.*")
+    rest = F.struct(F.lit(0).alias("__"), *(documents[c] for c in documents.columns if c != "text")).alias("rest")
+    kept = model.score(documents.select(rest, "text"), keep_text=True).filter("score < 0.5")
+    return kept.select(*(F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in documents.columns))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
