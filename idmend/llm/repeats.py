@@ -16,6 +16,7 @@ However many documents share a passage, a block sends its anchors once.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -131,6 +132,15 @@ def _shared_anchors(messages: pa.Table) -> pa.Table:
     )
 
 
+def _neighbours(digest: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Digests of the runs right before and after each run in its text; 0 where the text ends."""
+    before, after = np.zeros_like(digest), np.zeros_like(digest)
+    same = text[1:] == text[:-1]
+    before[1:][same] = digest[:-1][same]
+    after[:-1][same] = digest[1:][same]
+    return before, after
+
+
 def _with_fields(schema: StructType, added: str) -> StructType:
     """``schema`` with the fields of a DDL string after it."""
     return StructType(schema.fields + StructType.fromDDL(added).fields)
@@ -205,6 +215,8 @@ class Repeats:
         windows = self.windows
         names = ["row", "doc_id", "at", "windows", "anchor", "digest"]
         kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+        if windows.words:
+            names, kinds = [*names, "before", "after"], [*kinds, pa.int64(), pa.int64()]
 
         def mark(texts: pa.Table, answer: pa.Table) -> pa.Table:
             """The runs of a bundle whose anchors other documents have too."""
@@ -221,19 +233,21 @@ class Repeats:
                 shared = np.frombuffer(b"".join(answer.column("shared")[low:high].to_pylist()), bool)
                 keep = np.flatnonzero(shared[where]) if len(where) else where
                 rows = part.column("row").to_numpy()[text]
-                fields = rows, ids, at, count, anchors.view(np.int64), digest.view(np.int64)
+                fields = [rows, ids, at, count, anchors.view(np.int64), digest.view(np.int64)]
+                if windows.words:
+                    fields += [x.view(np.int64) for x in _neighbours(digest, text)]
                 found.append([pa.array(x[keep], k) for x, k in zip(fields, kinds)])
             return pa.concat_tables([pa.table(x, names) for x in found] or [pa.table([pa.array([], k) for k in kinds], names)])
 
         answers = answers.withColumn("bundle", F.shiftright("block", BUNDLE_BITS - ROW_BITS))
         schema = "row long, doc_id long, at int, windows int, anchor long, digest long"
+        schema += ", before long, after long" if windows.words else ""
         return self._with_bundles(["doc_id", "text"], answers, mark, schema)
 
     def settle(self) -> tuple[DataFrame, DataFrame]:
         """Repeated runs that are settled (row, at, windows), and the runs of branching anchors.
 
-        The latter have row, doc_id, at, windows, anchor, digest and ``content``: the bytes of the
-        run, or its words joined by one space.
+        The latter have row, doc_id, at, windows, anchor, digest and ``content``.
         """
         owned = self.runs.groupBy("anchor").agg(
             F.min("digest").alias("low"),
@@ -248,9 +262,37 @@ class Repeats:
         met = self.scratch.write(met.filter("low < high or doc_id > first"), "met")
         self.scratch.remove("runs", "owned")
         settled = met.filter("low = high").select("row", "at", "windows")
-        open_runs = met.filter("low < high").select(_bundle("row").alias("bundle"), "row", "doc_id", "at", "windows", "anchor", "digest")
-        schema = "row long, doc_id long, at int, windows int, anchor long, digest long, content binary"
-        return settled, self.scratch.write(self._with_bundles(["text"], open_runs, self._contents(), schema), "open")
+        open_runs = met.filter("low < high").select("row", "doc_id", "at", "windows", "anchor", "digest")
+        return settled, self.scratch.write(self.with_content(open_runs), "open")
+
+    def edges(self, runs: DataFrame) -> DataFrame:
+        """Each window of ``runs`` of words as a run of its own: row, doc_id, at, windows, digest, before, after."""
+        size = self.windows.size
+        names = ["row", "doc_id", "at", "windows", "digest", "before", "after"]
+        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+
+        def cut(texts: pa.Table, runs: pa.Table) -> pa.Table:
+            runs, found = runs.sort_by("row"), [pa.table([pa.array([], k) for k in kinds], names)]
+            rows, ids, at, count = (np.array(runs.column(c)) for c in ("row", "doc_id", "at", "windows"))
+            for _, part in _blocks(texts.filter(pa.compute.is_in(texts.column("row"), pa.array(np.unique(rows))))):
+                held = part.column("row").to_numpy()
+                low, high = np.searchsorted(rows, [held[0], held[-1] + 1])
+                words = Words(part.column("text"))
+                run = np.repeat(np.arange(low, high), count[low:high])
+                place = at[run] + np.arange(len(run)) - np.repeat(np.cumsum(count[low:high]) - count[low:high], count[low:high])
+                digest = words.rolling(size)[words.text_starts[np.searchsorted(held, rows[run])] + place]
+                fields = rows[run], ids[run], place, np.ones(len(run)), *(x.view(np.int64) for x in (digest, *_neighbours(digest, run)))
+                found.append(pa.table([pa.array(x.astype(k.to_pandas_dtype()), k) for x, k in zip(fields, kinds)], names))
+            return pa.concat_tables(found)
+
+        runs = runs.select(_bundle("row").alias("bundle"), "row", "doc_id", "at", "windows")
+        schema = "row long, doc_id long, at int, windows int, digest long, before long, after long"
+        return self._with_bundles(["text"], runs, cut, schema)
+
+    def with_content(self, runs: DataFrame) -> DataFrame:
+        """``runs`` (row, at, windows and more) with ``content``: their bytes, or their words joined by one space."""
+        schema = _with_fields(runs.schema, "content binary")
+        return self._with_bundles(["text"], runs.select(_bundle("row").alias("bundle"), "*"), self._contents(), schema)
 
     def _contents(self):
         windows = self.windows
@@ -271,6 +313,8 @@ class Repeats:
     def remove(self, spans: DataFrame) -> DataFrame:
         """The documents without the units that ``spans`` (row, at, windows) cover.
 
+        If ``spans`` has ``md5`` too, a span only counts where its content has that checksum.
+
         Beside the documents' columns there are ``n_units``, ``n_removed`` and ``n_spans``, and
         ``kept``, the bytes that stay; for words, those that stay joined by one space.
         """
@@ -280,6 +324,7 @@ class Repeats:
         def cut(texts: pa.Table, spans: pa.Table) -> pa.Table:
             spans = spans.sort_by("row")
             rows, at, count = (np.array(spans.column(c)) for c in ("row", "at", "windows"))
+            sums = spans.column("md5").to_pylist() if "md5" in spans.column_names else None
             out = []
             for row, text in zip(texts.column("row").to_pylist(), texts.column("text")):
                 data = (text.as_py() or "").encode()
@@ -288,9 +333,13 @@ class Repeats:
                 if low == high:
                     out.append((len(units), 0, 0, b" ".join(units) if windows.words else data))
                     continue
+                these = np.arange(low, high)
+                if sums is not None:
+                    read = (b" ".join(windows.content(units, at[i], count[i])) for i in these)
+                    these = these[[hashlib.md5(x).hexdigest() == sums[i] for i, x in zip(these, read)]]
                 edge = np.zeros(len(units) + 1, np.int64)
-                np.add.at(edge, at[low:high], 1)
-                np.add.at(edge, at[low:high] + count[low:high] + windows.size - 1, -1)
+                np.add.at(edge, at[these], 1)
+                np.add.at(edge, at[these] + count[these] + windows.size - 1, -1)
                 gone = np.cumsum(edge[:-1]) > 0
                 starts = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
                 if windows.words:
@@ -303,5 +352,5 @@ class Repeats:
             return pa.table([*texts.select(columns).columns, *made], [*columns, "n_units", "n_removed", "n_spans", "kept"])
 
         schema = _with_fields(self.texts.select(columns).schema, "n_units long, n_removed long, n_spans long, kept binary")
-        spans = spans.select(_bundle("row").alias("bundle"), "row", "at", "windows")
+        spans = spans.select(_bundle("row").alias("bundle"), "*")
         return self._with_bundles(columns, spans, cut, schema)

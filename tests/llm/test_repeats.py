@@ -6,12 +6,12 @@ import re
 
 import numpy as np
 import pytest
-from corpus import odd_rows, shared_passages
+from corpus import odd_rows, prose, shared_passages
 
 from idmend.llm import byte_repeats
 from idmend.llm.byte_repeats import BYTE_WINDOWS, drop_repeated_bytes, remove_repeated_bytes
 from idmend.llm.repeats import Repeats
-from idmend.llm.substrings import remove_repeated_words
+from idmend.llm.substrings import EDGES, graph_edges, remove_repeated_words, repeated_paths
 
 WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 
@@ -95,3 +95,25 @@ def test_texts_are_not_shuffled_after_they_are_written(spark):
     plan = repeats.remove(repeats.settle()[0])._jdf.queryExecution().executedPlan().toString()
     shuffled = [line for line in plan.split("\n") if "Exchange" in line]
     assert len([x for x in shuffled if "hashpartitioning(bundle" in x]) == 1, plan
+
+
+def test_copies_become_one_path_that_ends_where_texts_part(spark):
+    shared, tail = prose(90, "copy").split(), prose(40, "tail").split()
+    rows = [(i, " ".join(shared)) for i in range(4)] + [(9, " ".join(shared + tail)), (8, " ".join(["new"] * 3 + tail))]
+    repeats = Repeats(spark.createDataFrame(rows, "doc_id long, text string"), EDGES)
+    edges = repeats.scratch.write(graph_edges(repeats), "edges")
+    paths = repeats.with_content(repeated_paths(edges, repeats.scratch)).collect()
+    windows = [tuple(p.content.decode().split()[k : k + 13]) for p in paths for k in range(p.windows)]
+    want = [tuple(words[k : k + 13]) for words in (shared, tail) for k in range(len(words) - 12)]
+    assert sorted(windows) == sorted(want)
+    assert len(paths) < len(want) / 5 and {p.first for p in paths} == {0, 8}
+
+
+def test_words_stay_where_the_checksum_differs(spark):
+    rows = [(1, prose(30, "a")), (2, prose(30, "a"))]
+    repeats = Repeats(spark.createDataFrame(rows, "doc_id long, text string"), EDGES)
+    row = repeats.texts.filter("doc_id = 2").first().row
+    right = hashlib.md5(" ".join(rows[1][1].split()[:13]).encode()).hexdigest()
+    for md5, removed in ((right, 13), ("0" * 32, 0)):
+        spans = spark.createDataFrame([(row, 0, 1, md5)], "row long, at int, windows int, md5 string")
+        assert {r.doc_id: r.n_removed for r in repeats.remove(spans).collect()} == {1: 0, 2: removed}
