@@ -161,27 +161,6 @@ def versions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Version history of each record, written as a table."""
-    snap, changes = _feed(spark, data_dir)
-    v = versions(snap, changes)
-    out = v.select(
-        "pk",
-        "version",
-        "op",
-        "change_id",
-        "valid_from",
-        "valid_to",
-        # A delete leaves no values, whatever the feed delivers with it.
-        F.when(F.col("op") != "D", F.col("name")).alias("name"),
-        F.when(F.col("op") != "D", F.col("national_id")).alias("national_id"),
-        (F.col("_last") & (F.col("op") != "D")).alias("is_current"),
-    )
-    path = f"{new_run_dir(spark, 'history')}/history"
-    write_parquet(out, path)
-    return spark.read.parquet(path)
-
-
 def id_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes that replaced one valid national ID with a different valid one."""
     snap, changes = _feed(spark, data_dir)

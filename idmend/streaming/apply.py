@@ -6,8 +6,8 @@ keeps the newer of the stored and the arriving change, so a late change never ov
 newer one, and merging the same batch twice changes nothing. Deleted records stay as
 tombstones, so an older change arriving after a delete cannot bring the record back.
 
-Each batch writes a new version of the table (``v=<n>``) computed from the previous one;
-earlier versions stay readable. Only the latest finished version is read.
+The table is split by a hash of ``pk``, and a batch writes only the parts that hold its records
+(``idmend.sources.parts``), so a small batch costs little however large the table is.
 """
 
 from __future__ import annotations
@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from idmend.jobs import lasting_dir
 from idmend.schema import CUSTOMER_COLUMNS
-from idmend.sources.tables import is_complete, list_dirs, write_parquet
-from idmend.streaming.source import change_stream, run_to_end
+from idmend.sources.parts import PartTable
+from idmend.streaming.source import change_stream, merge_stream
 
 _VALUES = list(CUSTOMER_COLUMNS[1:])
-_STATE = ["pk", *_VALUES, "op", "changed_at", "change_id", "in_snapshot", "inserted"]
 
 
 def initial_state(snapshot: DataFrame) -> DataFrame:
@@ -65,15 +64,6 @@ def current_view(state: DataFrame) -> DataFrame:
     return state.filter(live).select("pk", *_VALUES)
 
 
-def latest_version(spark: SparkSession, table_path: str) -> int | None:
-    done = [int(d[2:]) for d in list_dirs(spark, table_path) if d.startswith("v=") and is_complete(spark, f"{table_path}/{d}")]
-    return max(done) if done else None
-
-
-def read_state(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(f"{table_path}/v={latest_version(spark, table_path)}")
-
-
 def apply_change_stream(
     spark: SparkSession,
     snapshot: DataFrame,
@@ -83,35 +73,18 @@ def apply_change_stream(
     max_files_per_trigger: int | None = None,
     on_batch=None,
 ) -> DataFrame:
-    """Merge the change stream into the table at ``table_path``, batch by batch.
+    """Merge the change stream into the table at ``table_path``, which starts as the snapshot.
 
-    Version 0 is the snapshot. Batch ``n`` reads version ``n`` and writes version ``n + 1``,
-    so a batch replayed after a stop recomputes the same version. ``on_batch(old, new,
-    changes, batch_id)`` runs after each merge, for jobs that follow the table.
+    ``on_batch(table, base, version, parts, changes)`` runs after each merge, for jobs that follow
+    the table. Repeated changes need no filter: merging one again changes nothing.
     """
-    if latest_version(spark, table_path) is None:
-        write_parquet(initial_state(snapshot), f"{table_path}/v=0")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        base = f"{table_path}/v={batch_id}"
-        if not is_complete(spark, base):
-            base = f"{table_path}/v={latest_version(spark, table_path)}"
-        old = spark.read.parquet(base)
-        target = f"{table_path}/v={batch_id + 1}"
-        write_parquet(merge_changes(old, batch), target)
-        if on_batch is not None:
-            on_batch(old, spark.read.parquet(target), batch, batch_id)
-
-    # Repeated changes need no filter: merging one again changes nothing.
-    stream = change_stream(spark, source, max_files_per_trigger)
-    query = (
-        stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
-    return current_view(read_state(spark, table_path))
+    start = initial_state(snapshot)
+    table = PartTable(spark, table_path, start.schema)
+    if table.latest() is None:
+        table.create(start)
+    follow = on_batch and (lambda *batch: on_batch(table, *batch))
+    merge_stream(change_stream(spark, source, max_files_per_trigger), table, checkpoint_path, merge_changes, follow)
+    return current_view(table.read())
 
 
 def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:

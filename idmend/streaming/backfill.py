@@ -5,8 +5,8 @@ donors that share them. A batch of changes can therefore only alter the proposal
 changed records themselves and of recipients sharing a key value (name key, document or bank
 pair) that a changed record held before or after the change. After each merge, exactly those
 recipients are recomputed against the donors sharing their key values, and their rows in the
-proposal table are replaced. Each batch writes a new proposal version from the previous one,
-so replaying a batch after a stop gives the same table.
+proposal table are replaced. Each batch writes only the parts of the proposal table that it
+changes, and replaying a batch after a stop gives the same table.
 """
 
 from __future__ import annotations
@@ -19,10 +19,12 @@ from idmend.jobs import lasting_dir
 from idmend.operators.cascade import run_cascade
 from idmend.operators.classify import classify, with_roles
 from idmend.plans.backfill import PIPELINES, STRICT, run_backfill, strict_rules
-from idmend.sources.tables import is_complete, write_parquet
-from idmend.streaming.apply import apply_change_stream, current_view, latest_version
+from idmend.sources.parts import PartTable
+from idmend.sources.tables import materialize
+from idmend.streaming.apply import apply_change_stream, current_view
 
 PROPOSAL_COLUMNS = ["pk", "national_id", "how", "stage", "job"]
+_PROPOSALS = "pk bigint, national_id string, how string, stage int, job string"
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -37,9 +39,11 @@ def full_proposals(spark: SparkSession, table: DataFrame, run_dir: str) -> DataF
     return _union(parts).select(*PROPOSAL_COLUMNS)
 
 
-def affected_proposals(spark: SparkSession, before: DataFrame, after: DataFrame, changed: DataFrame, run_dir: str):
-    """Recomputed proposals for every recipient a batch can affect, and the pks to replace."""
-    touched = _union([before.join(changed, "pk", "left_semi"), after.join(changed, "pk", "left_semi")])
+def affected_proposals(spark: SparkSession, touched: DataFrame, after: DataFrame, changed: DataFrame, run_dir: str):
+    """Recomputed proposals for every recipient a batch can affect, and the pks to replace.
+
+    ``touched`` holds the changed records as they were before and as they are after the batch.
+    """
     touched = classify(touched)
     now = classify(after)
     replace = [changed.select("pk")]
@@ -71,26 +75,25 @@ def stream_proposals(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Follow the change stream, keeping the corrected proposals at ``root/proposals`` current."""
-    proposals = f"{root}/proposals"
-    if not is_complete(spark, f"{proposals}/v=0"):
-        write_parquet(full_proposals(spark, snapshot, f"{root}/initial"), f"{proposals}/v=0")
-
-    def on_batch(old_state: DataFrame, new_state: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        target = f"{proposals}/v={batch_id + 1}"
-        base = f"{proposals}/v={batch_id}"
-        if not is_complete(spark, base):
-            base = f"{proposals}/v={latest_version(spark, proposals)}"
+    proposals = PartTable(spark, f"{root}/proposals", _PROPOSALS)
+    if proposals.latest() is None:
+        proposals.create(materialize(full_proposals(spark, snapshot, f"{root}/initial"), f"{root}/initial/proposals"))
+
+    def on_batch(customers: PartTable, base: int, version: int, parts: list[int], batch: DataFrame) -> None:
         changed = batch.select("pk").distinct()
-        fresh, replace = affected_proposals(
-            spark, current_view(old_state), current_view(new_state), changed, f"{root}/batches/{batch_id}"
-        )
-        kept = spark.read.parquet(base).join(replace, "pk", "left_anti")
-        write_parquet(kept.unionByName(fresh), target)
+        touched = _union([current_view(customers.read(v, parts)).join(changed, "pk", "left_semi") for v in (base, version)])
+        run_dir = f"{root}/batches/{version}"
+        fresh, replace = affected_proposals(spark, touched, current_view(customers.read(version)), changed, run_dir)
+        replace = materialize(replace, f"{run_dir}/replace")
+        last = version - 1 if proposals.has(version - 1) else proposals.latest()
+        stale = proposals.touched(last, replace)
+        kept = proposals.read(last, stale).join(replace, "pk", "left_anti")
+        proposals.replace(last, version, stale, kept.unionByName(fresh))
 
     apply_change_stream(
         spark, snapshot, source, f"{root}/customers", f"{root}/checkpoint", max_files_per_trigger, on_batch
     )
-    return spark.read.parquet(f"{proposals}/v={latest_version(spark, proposals)}")
+    return proposals.read()
 
 
 def stream_backfill_on_changes(spark: SparkSession, data_dir: str) -> DataFrame:

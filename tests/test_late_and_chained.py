@@ -4,9 +4,10 @@ from fixtures import change, customers
 from pyspark.sql import functions as F
 
 from idmend.operators.components import link_components
-from idmend.plans import clusters, feed, profiles, proposals
+from idmend.plans import clusters, profiles, proposals
 from idmend.schema import CHANGE_SCHEMA
 from idmend.sources.customers import read_customers
+from idmend.streaming import history
 from idmend.streaming.apply import apply_change_stream
 from idmend.streaming.daily_counts import maintain_daily_counts
 from idmend.streaming.ingest import ingest_changes
@@ -71,7 +72,7 @@ def test_deleted_versions_have_no_values(spark, tmp_path):
     customers(spark, {"pk": 1, "name": "a", "national_id": "1"}).write.parquet(str(tmp_path / "customer_master.parquet"))
     rows = [change(1, 1, 3, "D", name="still here", national_id="1")]
     spark.createDataFrame(rows, CHANGE_SCHEMA).write.parquet(str(tmp_path / "customer_changes.parquet"))
-    found = {r.op: r for r in feed.customer_history(spark, str(tmp_path)).collect()}
+    found = {r.op: r for r in history.customer_history(spark, str(tmp_path)).collect()}
     assert (found["S"].name, found["D"].name, found["D"].national_id) == ("a", None, None)
 
 
