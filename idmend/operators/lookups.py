@@ -12,6 +12,6 @@ def per_key(df: DataFrame, keys: Sequence[str], *values: Column) -> DataFrame:
 
     Adaptive execution spreads a skewed key over several tasks only if both sides of the join come
     straight from a shuffle. A plain aggregate would already be dealt by ``keys`` and skip that
-    shuffle, so the groups here are dealt by the keys' hash as well. Only the reduced rows move twice.
+    shuffle, so the groups here are dealt by a bit of the keys' hash as well. Only the reduced rows move twice.
     """
-    return df.groupBy(*keys, F.xxhash64(*keys).alias("_dealt")).agg(*values).drop("_dealt")
+    return df.groupBy(*keys, (F.xxhash64(*keys) % 2).alias("_dealt")).agg(*values).drop("_dealt")

@@ -99,8 +99,8 @@ def apply_rule(rule: Rule, remaining: DataFrame, donors: DataFrame, target: str
     pool = donors.filter(rule.key_complete())
 
     if rule.grain == PER_RECIPIENT:
-        value = F.struct(F.col(rule.value).alias("v"), F.col("pk").alias("p"))
-        lookup = per_key(pool.filter(rule.accepts_value(rule.value)), keys, F.min_by(value, "pk").alias("_d")).select(
+        first = F.min(F.struct(F.col("pk").alias("p"), F.col(rule.value).alias("v")))
+        lookup = per_key(pool.filter(rule.accepts_value(rule.value)), keys, first.alias("_d")).select(
             *keys, F.col("_d.v").alias("_value"), F.col("_d.p").alias("_donor"), F.lit(True).alias("_match")
         )
         joined = eligible.join(lookup, keys, "left")

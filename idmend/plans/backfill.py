@@ -148,6 +148,7 @@ def run_backfill(
     rules: tuple[Rule, ...] | None = None,
     min_length: int = MIN_ID_LENGTH,
     report: bool = True,
+    input_path: str | None = None,
 ) -> BackfillRun:
     """Run one backfill job over a checked snapshot (one row per ``pk``).
 
@@ -155,7 +156,8 @@ def run_backfill(
     rows even when the source is a live database. Each stage is then written in turn; given
     the same ``run_dir``, a stopped run resumes from its last finished stage. The proposals
     are written as Parquet to ``output_path`` (default: the run folder), replacing what was
-    there, and the number of unresolved recipients is logged.
+    there, and the number of unresolved recipients is logged. Runs of one pipeline that differ only
+    in their mode can share the classified input at ``input_path`` (default: the run folder).
     """
     rules = tuple(rules) if rules is not None else rules_for(pipeline, mode, target)
     run_dir = run_dir or new_run_dir(spark, f"{pipeline.name}_{mode}")
@@ -165,7 +167,7 @@ def run_backfill(
         roles = with_roles(classify(snapshot, target, min_length), pipeline.customer_type, target, min_length)
         return roles.select(*_input_columns(rules, target))
 
-    prepared = read_or_build(spark, f"{run_dir}/input", build_input, partition_by=("role",))
+    prepared = read_or_build(spark, input_path or f"{run_dir}/input", build_input, partition_by=("role",))
     recipients = prepared.filter(F.col("role") == "recipient").drop("role")
     donors = prepared.filter(F.col("role") == "donor").drop("role", "short")
     cascade = run_cascade(spark, recipients, donors, rules, f"{run_dir}/stages", target)

@@ -17,7 +17,6 @@ from idmend.operators.ranking import global_row_number
 from idmend.plans import inputs
 from idmend.plans.backfill import COMPAT, LEGAL, MODES, NATURAL, PIPELINES, STRICT, BackfillRun, Pipeline, run_backfill
 from idmend.session import new_run_dir
-from idmend.sources.tables import materialize
 
 
 def backfill(spark: SparkSession, data_dir: str, pipeline: Pipeline, mode: str) -> BackfillRun:
@@ -85,16 +84,18 @@ natural_match_bank = _stage(NATURAL, 4)
 def all_runs(spark: SparkSession, data_dir: str, modes=MODES) -> dict[tuple[str, str], BackfillRun]:
     """Run both jobs in the given modes over one snapshot.
 
-    The key-checked snapshot is written once to a run folder and every run reads it, so the
-    key check's aggregation over the whole table runs once rather than once per job and mode.
-    The runs are independent, so they are submitted from one thread each and their Spark jobs
-    share the cluster instead of queueing behind each other.
+    The modes of a job share its classified input, which the first one writes. The jobs are
+    independent, so each is submitted from a thread of its own and their Spark jobs share the
+    cluster instead of queueing behind each other.
     """
-    snap = materialize(inputs.snapshot(spark, data_dir), f"{new_run_dir(spark, 'snapshot')}/rows")
-    combos = [(p, m) for p in PIPELINES for m in modes]
-    with ThreadPoolExecutor(max_workers=len(combos)) as pool:
-        futures = {(p.name, m): pool.submit(run_backfill, spark, snap, p, m) for p, m in combos}
-        return {key: future.result() for key, future in futures.items()}
+    snap = inputs.snapshot(spark, data_dir)
+
+    def run(pipeline: Pipeline) -> dict[tuple[str, str], BackfillRun]:
+        input_path = f"{new_run_dir(spark, f'{pipeline.name}_input')}/input"
+        return {(pipeline.name, m): run_backfill(spark, snap, pipeline, m, input_path=input_path) for m in modes}
+
+    with ThreadPoolExecutor(max_workers=len(PIPELINES)) as pool:
+        return {key: done for runs in pool.map(run, PIPELINES) for key, done in runs.items()}
 
 
 def _combos(spark: SparkSession, with_stage: bool = False) -> DataFrame:

@@ -59,15 +59,16 @@ def backfill_mode_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     snap = inputs.snapshot(spark, data_dir)
     parts = []
     for p in PIPELINES:
+        input_path = f"{new_run_dir(spark, f'{p.name}_input')}/input"
         # A recipient's reference-mode rows are identical (stage 2 repeats), so any one stands.
         compat = (
-            run_backfill(spark, snap, p, COMPAT)
+            run_backfill(spark, snap, p, COMPAT, input_path=input_path)
             .filled()
             .groupBy("pk")
             .agg(F.min(F.struct("stage", "national_id")).alias("c"))
             .select("pk", F.col("c.stage").alias("compat_stage"), F.col("c.national_id").alias("compat_id"))
         )
-        strict = run_backfill(spark, snap, p, STRICT).filled().select(
+        strict = run_backfill(spark, snap, p, STRICT, input_path=input_path).filled().select(
             "pk", F.col("stage").alias("strict_stage"), F.col("national_id").alias("strict_id")
         )
         joined = compat.join(strict, "pk", "full_outer")

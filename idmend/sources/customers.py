@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from idmend.schema import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA, SchemaError, conform
-from idmend.sources.tables import write_parquet
+from idmend.session import new_run_dir
+from idmend.sources.tables import materialize, write_parquet
 
 _VALUE_COLUMNS = CUSTOMER_COLUMNS[1:]
 
@@ -130,5 +131,13 @@ def ingest_snapshot(customers: DataFrame, snapshot_path: str, quarantine_path: s
 
 
 def snapshot_from_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """The checked snapshot of a Parquet customer table, as a lazy DataFrame."""
-    return key_check(read_customers(spark, path)).rows
+    """The checked snapshot of a Parquet customer table: the rows that ``key_check`` lets through.
+
+    Few keys repeat, so only these are checked, and written, at once. All other rows are read from
+    the table as they stand and never shuffled. The files must not change while the snapshot is in use.
+    """
+    customers = read_customers(spark, path)
+    run = new_run_dir(spark, "key-check")
+    repeated = materialize(customers.filter("pk IS NOT NULL").groupBy("pk").count().filter("count > 1").select("pk"), f"{run}/repeated")
+    settled = materialize(key_check(customers.join(repeated, "pk", "left_semi")).rows, f"{run}/settled")
+    return customers.filter("pk IS NOT NULL").join(repeated, "pk", "left_anti").unionByName(settled)
