@@ -20,7 +20,8 @@ from idmend.plans import inputs
 from idmend.plans.backfill import PIPELINES, STRICT, BackfillRun, Pipeline, run_backfill, strict_rules
 from idmend.plans.clusters import cluster_backfill
 from idmend.plans.profiles import fold_bank
-from idmend.sources.tables import read_or_build
+from idmend.session import new_run_dir
+from idmend.sources.tables import materialize, read_or_build
 
 log = logging.getLogger(__name__)
 
@@ -91,19 +92,26 @@ def _links(pipeline: Pipeline, size: int) -> list[Column]:
     ]
 
 
+def short_forms(keyed: DataFrame, lenders: DataFrame, pipeline: Pipeline) -> DataFrame:
+    """``national_id, link, short_id`` for every short form of the IDs whose ``link`` is one of ``keyed``."""
+    asked = per_key(keyed, ["link"], F.count("*").alias("asked"))
+    linked = lenders.select("national_id", F.explode(F.array_compact(F.array(*_links(pipeline, 1)))).alias("link"))
+    return linked.join(asked, "link", "left_semi").distinct().withColumn("short_id", F.explode(remnants("national_id")))
+
+
 def complete_short_ids(short: DataFrame, lenders: DataFrame, pipeline: Pipeline) -> DataFrame:
     """``pk, short_id, national_id, donors``: the one ID among linked donors that each short ID is left of.
 
-    Donors are first reduced to the smallest and largest ID per key and short form, which tells
-    whether there is exactly one, so a name that most records share never pairs them. Donors linked by
+    Donors that share a key with a short ID are first reduced to the smallest and largest ID per key and
+    short form, which tells whether there is exactly one, so a name that most records share never pairs them. Donors linked by
     several keys are counted once: those that share two keys are taken off, those that share three added.
     """
     keyed = short.withColumn("link", F.explode(F.array_compact(F.array(*_links(pipeline, 1)))))
-    forms = lenders.select("national_id", F.explode(F.array_compact(F.array(*_links(pipeline, 1)))).alias("link"))
-    forms = forms.distinct().withColumn("short_id", F.explode(remnants("national_id")))
-    ends = per_key(forms, ["link", "short_id"], F.min("national_id").alias("least"), F.max("national_id").alias("most"))
+    ends = per_key(short_forms(keyed, lenders, pipeline), ["link", "short_id"], F.min("national_id").alias("least"), F.max("national_id").alias("most"))
     matched = keyed.select("pk", "short_id", "link").join(ends, ["link", "short_id"])
     single = matched.groupBy("pk").agg(F.min("least").alias("national_id"), F.max("most").alias("most")).filter("national_id = most").drop("most")
+    single = materialize(single, f"{new_run_dir(short.sparkSession, 'short-ids')}/completed")
+    lenders = lenders.join(single.select("national_id"), "national_id", "left_semi")
 
     signed = F.array_compact(
         F.array(*[F.when(link.isNotNull(), F.struct(link.alias("link"), F.lit(1 if size != 2 else -1).alias("sign"))) for size in (1, 2, 3) for link in _links(pipeline, size)])

@@ -2,8 +2,10 @@
 
 import pytest
 from fixtures import customers
+from pyspark.sql import functions as F
 
 from idmend.plans import second_pass
+from idmend.plans.backfill import LEGAL
 from idmend.plans.second_pass_sql import FOLDED_KEY_BACKFILL_SQL, SHORT_ID_BACKFILL_SQL
 from tests.oracle import assert_same
 
@@ -73,3 +75,12 @@ def test_short_id_needs_one_completion(spark, tmp_path):
     )
     found = {r.pk: (r.national_id, r.donors) for r in second_pass.short_id_backfill(spark, data).collect()}
     assert found == {5: ("00123456789", 2), 7: ("00123456789", 1)}
+
+
+def test_only_ids_linked_to_a_short_one_are_spelled_in_short(spark):
+    made = customers(spark, *({"pk": i, "national_id": f"{10000000000 + i}"} for i in range(50)))
+    lenders = made.withColumn("name_key", F.concat(F.lit("n"), "pk"))
+    link = second_pass._links(LEGAL, 1)[0]
+    keyed = lenders.filter("pk = 7").select(link.alias("link"))
+    found = second_pass.short_forms(keyed, lenders, LEGAL)
+    assert {r.national_id for r in found.collect()} == {"10000000007"}
