@@ -7,6 +7,9 @@ pair) that a changed record held before or after the change. After each merge, e
 recipients are recomputed against the donors sharing their key values, and their rows in the
 proposal table are replaced. Each batch writes only the parts of the proposal table that it
 changes, and replaying a batch after a stop gives the same table.
+
+A batch that changes a large share of all records can affect nearly every recipient. Then both jobs
+are run over the whole table, which is cheaper than finding out whom the batch spares.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from idmend.sources.tables import materialize
 from idmend.streaming.apply import apply_change_stream, current_view
 
 PROPOSAL_COLUMNS = ["pk", "national_id", "how", "stage", "job"]
+# Both jobs are run anew when a batch changes more than this share of the records.
+WHOLE_RUN_SHARE = 0.02
 _PROPOSALS = "pk bigint, national_id string, how string, stage int, job string"
 
 
@@ -61,6 +66,8 @@ def affected_proposals(spark: SparkSession, touched: DataFrame, after: DataFrame
         pool = _union(
             [donors.join(chosen.select(*keys).dropna().distinct(), list(keys), "left_semi") for keys in {r.keys for r in rules}]
         ).dropDuplicates(["pk"])
+        # Every rule reads both again.
+        chosen, pool = materialize(chosen, f"{run_dir}/{p.name}/recipients"), materialize(pool, f"{run_dir}/{p.name}/donors")
         cascade = run_cascade(spark, chosen, pool, rules, f"{run_dir}/{p.name}")
         fresh.append(cascade.filled().drop("donor_pk").withColumn("job", F.lit(p.name)))
         replace.append(chosen.select("pk"))
@@ -73,6 +80,7 @@ def stream_proposals(
     source: str,
     root: str,
     max_files_per_trigger: int | None = None,
+    whole_run_share: float = WHOLE_RUN_SHARE,
 ) -> DataFrame:
     """Follow the change stream, keeping the corrected proposals at ``root/proposals`` current."""
     proposals = PartTable(spark, f"{root}/proposals", _PROPOSALS)
@@ -81,11 +89,15 @@ def stream_proposals(
 
     def on_batch(customers: PartTable, base: int, version: int, parts: list[int], batch: DataFrame) -> None:
         changed = batch.select("pk").distinct()
+        last = version - 1 if proposals.has(version - 1) else proposals.latest()
+        after = current_view(customers.read(version))
+        if changed.count() > whole_run_share * after.count():
+            proposals.replace(last, version, proposals.written_by(last), full_proposals(spark, after, f"{root}/batches/{version}/whole"))
+            return
         touched = _union([current_view(customers.read(v, parts)).join(changed, "pk", "left_semi") for v in (base, version)])
         run_dir = f"{root}/batches/{version}"
-        fresh, replace = affected_proposals(spark, touched, current_view(customers.read(version)), changed, run_dir)
+        fresh, replace = affected_proposals(spark, touched, after, changed, run_dir)
         replace = materialize(replace, f"{run_dir}/replace")
-        last = version - 1 if proposals.has(version - 1) else proposals.latest()
         stale = proposals.touched(last, replace)
         kept = proposals.read(last, stale).join(replace, "pk", "left_anti")
         proposals.replace(last, version, stale, kept.unionByName(fresh))

@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from idmend.plans import feed, inputs
 from idmend.streaming.apply import apply_change_stream
@@ -57,7 +58,8 @@ def test_apply_and_counts_follow_the_feed(spark, sf0001, tmp_path):
     assert rows(counts) == rows(exact)
 
 
-def test_streamed_proposals_equal_a_full_run(spark, sf0001, tmp_path):
+@pytest.mark.parametrize("whole_run_share", [0, 1])
+def test_streamed_proposals_equal_a_full_run(spark, sf0001, tmp_path, whole_run_share):
     from idmend.plans.feed_sql import CURRENT_STATE_BACKFILL_SQL
     from idmend.streaming.backfill import stream_proposals
     from tests.oracle import sql_rows
@@ -65,5 +67,5 @@ def test_streamed_proposals_equal_a_full_run(spark, sf0001, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     _land(f"{sf0001}/customer_changes.parquet", str(landing), 3)
-    out = stream_proposals(spark, inputs.snapshot(spark, sf0001), str(landing), str(tmp_path / "root"), max_files_per_trigger=1)
+    out = stream_proposals(spark, inputs.snapshot(spark, sf0001), str(landing), str(tmp_path / "root"), max_files_per_trigger=1, whole_run_share=whole_run_share)
     assert rows(out) == sql_rows(sf0001, CURRENT_STATE_BACKFILL_SQL)
