@@ -13,12 +13,19 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from idmend.operators.lookups import sharing_keys
 from idmend.operators.rules import Rule, apply_rule
 from idmend.sources.tables import read_or_build
 
 STAGE_COLUMNS = ("hit", "fill", "donor_pk")
 
 
+def _apply(rule: Rule, remaining: DataFrame, donors: DataFrame, target: str) -> DataFrame:
+    """The stage table of ``rule``; donors that share no key with a remaining recipient are not shuffled."""
+    asked = remaining.filter(rule.key_complete())
+    return apply_rule(rule, remaining, sharing_keys(donors, rule.keys, asked), target)
+
+
 @dataclass
 class CascadeRun:
     """The stage tables of one cascade run."""
@@ -91,7 +98,7 @@ def run_cascade(
         staged = read_or_build(
             spark,
             run.stage_path(index),
-            lambda rule=rule, remaining=remaining: apply_rule(rule, remaining, donors, target),
+            lambda rule=rule, remaining=remaining: _apply(rule, remaining, donors, target),
         )
         run.stages.append(staged)
         # Stage tables may repeat a recipient only on resolved rows, so the unresolved rows

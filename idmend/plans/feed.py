@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from idmend.functions import qualifies, utc_day
 from idmend.jobs import replace_output
-from idmend.operators.lookups import per_key
+from idmend.operators.lookups import per_key, sharing_keys
 from idmend.operators.sequence import neighbour, number_within, prior_min
 from idmend.plans import inputs
 from idmend.schema import CUSTOMER_COLUMNS
@@ -265,7 +265,15 @@ def current_state_proposals(
     from idmend.plans.backfill import PIPELINES, STRICT, run_backfill
 
     run = run_dir or new_run_dir(spark, "current_state_backfill")
-    now = read_or_build(spark, f"{run}/customers", lambda: current_state(snapshot, changes))
+    delivered = changes
+    changes = read_or_build(spark, f"{run}/changes", lambda: delivered)
+
+    def build_customers() -> DataFrame:
+        # Records without a change stay as they are and need no shuffle.
+        unchanged = sharing_keys(snapshot, ["pk"], changes, "left_anti")
+        return current_state(sharing_keys(snapshot, ["pk"], changes), changes).unionByName(unchanged)
+
+    now = read_or_build(spark, f"{run}/customers", build_customers)
     parts = [
         run_backfill(spark, now, p, STRICT, run_dir=f"{run}/{p.name}").filled().withColumn("job", F.lit(p.name))
         for p in PIPELINES

@@ -1,5 +1,8 @@
 """How the checked snapshot and the jobs' input are read."""
 
+from idmend.operators import cascade
+from idmend.operators.lookups import sharing_keys
+from idmend.operators.rules import Rule
 from idmend.plans import inputs
 from idmend.plans.backfill_queries import all_runs
 from idmend.sources.customers import key_check
@@ -17,3 +20,27 @@ def test_modes_of_a_job_share_their_input(spark, sf0001):
     for job in ("legal", "natural"):
         compat, strict = (set(runs[job, mode].recipients().inputFiles()) for mode in ("compat", "strict"))
         assert compat == strict
+
+
+def test_filter_keeps_every_row_with_a_partner(spark):
+    rows = spark.range(20_000).selectExpr("id", "IF(id % 5 = 0, NULL, id % 7) AS kind", "CAST(id AS string) AS name")
+    others = rows.filter("id % 20 = 1")
+    kept, left = (sharing_keys(rows, ["kind", "name"], others, how) for how in ("left_semi", "left_anti"))
+    assert kept.join(others, ["kind", "name"]).count() == 1_000 and kept.count() < 5_000
+    assert kept.count() + left.count() == 20_000
+    assert sharing_keys(rows, ["name"], others.limit(0)).count() == 0
+
+
+def test_only_donors_that_share_a_key_are_matched(spark, tmp_path, monkeypatch):
+    matched, apply_rule = [], cascade.apply_rule
+
+    def watched(rule, remaining, donors, target):
+        matched.append(donors.count())
+        return apply_rule(rule, remaining, donors, target)
+
+    monkeypatch.setattr(cascade, "apply_rule", watched)
+    donors = spark.range(2_000).selectExpr("id AS pk", "concat('name ', id) AS name_key", "concat('1234567890', id) AS national_id")
+    recipients = spark.sql("SELECT 5000L AS pk, 'name 7' AS name_key, CAST(NULL AS string) AS national_id, false AS short")
+    run = cascade.run_cascade(spark, recipients, donors, [Rule(1, "name", ("name_key",), "national_id")], str(tmp_path))
+    assert [tuple(r) for r in run.filled().collect()] == [(5000, "12345678907", "name", 1, 7)]
+    assert matched[0] < 200
