@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from idmend.functions import MIN_ID_LENGTH
 from idmend.jobs import finish, start_or_resume
 from idmend.operators.classify import classify, with_roles
-from idmend.operators.lookups import per_key
+from idmend.operators.lookups import per_key, sharing_keys
 from idmend.operators.rules import Rule, apply_rule
 from idmend.plans import inputs
 from idmend.plans.backfill import (
@@ -262,8 +262,9 @@ def fill_to_fixpoint(snapshot: DataFrame) -> DataFrame:
         found.append(materialize(filled, f"{root}/filled/round={n}"))
         if found[-1].isEmpty():
             return _union(found).select("pk", "national_id", "how", "stage", "job", "round")
-        donors = apply_proposals(table, found[-1]).filter("backfilled").drop("backfilled")
-        still_open = table.join(_union([r.unresolved().select("pk") for r in runs]), "pk", "left_semi")
+        donors = apply_proposals(sharing_keys(table, ["pk"], found[-1]), found[-1]).filter("backfilled").drop("backfilled")
+        unresolved = _union([r.unresolved().select("pk") for r in runs])
+        still_open = sharing_keys(table, ["pk"], unresolved).join(unresolved, "pk", "left_semi")
         table = materialize(donors.unionByName(still_open), f"{root}/round={n}")
 
 
