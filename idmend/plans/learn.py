@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from idmend.functions import qualifies, usable
 from idmend.jobs import current_run, finish, start_or_resume
 from idmend.operators.classify import classify
-from idmend.operators.lookups import per_key
+from idmend.operators.lookups import per_key, sharing_keys
 from idmend.plans import inputs
 from idmend.plans.reviews import latest_verdicts
 from idmend.session import new_run_dir
+from idmend.sources.tables import materialize
 
 FEATURES = [
     "stage",
@@ -53,29 +54,34 @@ def labelled_groups(reviews: DataFrame) -> DataFrame:
 
 
 def features(proposals: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Evidence features for proposals ``pk, proposed_national_id, stage, ...``."""
-    cls = classify(snapshot)
-    valid = cls.filter(qualifies("national_id"))
+    """Evidence features for proposals ``pk, proposed_national_id, stage, ...``.
+
+    They are written once, since training reads them many times. Only records that share a key
+    with a proposal are counted.
+    """
+    run = new_run_dir(snapshot.sparkSession, "features")
+    cls, proposals = classify(snapshot), materialize(proposals, f"{run}/proposals")
     recipient = cls.select("pk", "name_key", F.col("national_id").alias("own_id"), *[c for p in _PAIRS for c in p])
-    base = proposals.join(recipient, "pk", "left")
+    base = materialize(proposals.join(sharing_keys(recipient, ["pk"], proposals), "pk", "left"), f"{run}/recipients")
 
-    valid = valid.withColumn("proposed_national_id", F.col("national_id"))
+    valid = cls.filter(qualifies("national_id")).withColumn("proposed_national_id", F.col("national_id"))
+    named, carrying = (sharing_keys(valid, [key], base) for key in ("name_key", "proposed_national_id"))
     count = F.count(F.lit(1))
-    per_name_id = per_key(valid, ["name_key", "proposed_national_id"], count.alias("name_carriers"))
-    per_name = per_key(valid, ["name_key"], F.count_distinct("national_id").alias("name_ids"))
-    per_id = per_key(valid, ["proposed_national_id"], count.alias("id_carriers"), F.count_distinct("name_key").alias("id_names"))
+    per_name_id = per_key(named, ["name_key", "proposed_national_id"], count.alias("name_carriers"))
+    per_name = per_key(named, ["name_key"], F.count_distinct("national_id").alias("name_ids"))
+    per_id = per_key(carrying, ["proposed_national_id"], count.alias("id_carriers"), F.count_distinct("name_key").alias("id_names"))
     out = base.join(per_name_id, ["name_key", "proposed_national_id"], "left")
     out = out.join(per_name, ["name_key"], "left")
     out = out.join(per_id, ["proposed_national_id"], "left")
     key_counts = []
     for i, (a, b) in enumerate(_PAIRS):
         keys = [a, b, "proposed_national_id"]
-        out = out.join(per_key(valid.filter(usable(a) & usable(b)), keys, count.alias(f"_k{i}")), keys, "left")
+        out = out.join(per_key(carrying.filter(usable(a) & usable(b)), keys, count.alias(f"_k{i}")), keys, "left")
         key_counts.append(F.coalesce(F.col(f"_k{i}"), F.lit(0)))
     key_total = key_counts[0]
     for k in key_counts[1:]:
         key_total = key_total + k
-    return out.select(
+    found = out.select(
         *proposals.columns,
         F.col("stage").cast("double").alias("f_stage"),
         qualifies("proposed_national_id").cast("double").alias("proposed_valid"),
@@ -86,6 +92,7 @@ def features(proposals: DataFrame, snapshot: DataFrame) -> DataFrame:
         key_total.cast("double").alias("key_carriers"),
         qualifies("own_id").cast("double").alias("recipient_has_id"),
     ).withColumnRenamed("f_stage", "stage_feature")
+    return materialize(found, f"{run}/features")
 
 
 _INPUTS = ["stage_feature" if f == "stage" else f for f in FEATURES]
@@ -117,7 +124,7 @@ def saved_model(spark: SparkSession) -> PipelineModel:
 def review_acceptance_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on groups whose pk is not divisible by 5, save the model, score the others."""
     snap = inputs.snapshot(spark, data_dir)
-    rows = features(labelled_groups(inputs.reviews(spark, data_dir)), snap).cache()
+    rows = features(labelled_groups(inputs.reviews(spark, data_dir)), snap)
     model = train(rows.filter(F.col("pk") % 5 != 0))
     run_dir = start_or_resume(spark, "acceptance_model", [inputs.table_path(data_dir, t) for t in ("match_reviews", "customer_master")])
     model.write().overwrite().save(f"{run_dir}/model")

@@ -3,7 +3,7 @@
 from idmend.operators import cascade
 from idmend.operators.lookups import sharing_keys
 from idmend.operators.rules import Rule
-from idmend.plans import inputs
+from idmend.plans import inputs, learn
 from idmend.plans.backfill_queries import all_runs
 from idmend.sources.customers import key_check
 from tests.oracle import rows
@@ -44,3 +44,8 @@ def test_only_donors_that_share_a_key_are_matched(spark, tmp_path, monkeypatch):
     run = cascade.run_cascade(spark, recipients, donors, [Rule(1, "name", ("name_key",), "national_id")], str(tmp_path))
     assert [tuple(r) for r in run.filled().collect()] == [(5000, "12345678907", "name", 1, 7)]
     assert matched[0] < 200
+
+
+def test_features_are_computed_once(spark, sf0001):
+    found = learn.features(learn.labelled_groups(inputs.reviews(spark, sf0001)), inputs.snapshot(spark, sf0001))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
