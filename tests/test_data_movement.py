@@ -1,6 +1,6 @@
 """How the checked snapshot and the jobs' input are read."""
 
-from idmend.operators import cascade
+from idmend.operators import cascade, similarity
 from idmend.operators.lookups import sharing_keys
 from idmend.operators.rules import Rule
 from idmend.plans import inputs, learn
@@ -46,6 +46,12 @@ def test_only_donors_that_share_a_key_are_matched(spark, tmp_path, monkeypatch):
     assert matched[0] < 200
 
 
+def test_names_without_a_common_key_are_not_joined(spark):
+    names = similarity._with_grams(spark.range(50).selectExpr("concat('person number ', id) AS key"))
+    plan = similarity._candidates(names.filter("id % 2 = 0"), names, 0.8, "true")._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan
+
+
 def test_features_are_computed_once(spark, sf0001):
     found = learn.features(learn.labelled_groups(inputs.reviews(spark, sf0001)), inputs.snapshot(spark, sf0001))
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
