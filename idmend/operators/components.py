@@ -9,7 +9,7 @@ Each round is written once to the shared work folder, so a lost executor costs o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from idmend.session import new_run_dir
 from idmend.sources.tables import materialize
@@ -52,8 +52,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     nodes without edges are their own component. Returns ``pk, component``. A key value shared
     by n nodes costs n links to its smallest node, never n^2 pairs.
     """
-    roots = edges.groupBy("key").agg(F.min("pk").alias("b"), F.max("pk").alias("last")).filter("b < last")
-    found = link_components(edges.join(roots, "key").select(F.col("pk").alias("a"), "b"))
+    # A window moves the edges once; a join with the smallest node of each key would move them twice.
+    least = F.min("pk").over(Window.partitionBy("key"))
+    found = link_components(edges.select(F.col("pk").alias("a"), least.alias("b")))
     return nodes.join(found, nodes["pk"] == found["node"], "left").select(
         nodes["pk"], F.coalesce("component", nodes["pk"]).alias("component")
     )

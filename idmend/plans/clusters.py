@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from idmend.functions import qualifies, usable
 from idmend.operators.classify import classify
 from idmend.operators.components import connected_components
-from idmend.operators.lookups import per_key
+from idmend.operators.lookups import per_key, sharing_keys
 from idmend.plans import inputs
 from idmend.session import new_run_dir
 from idmend.sources.tables import materialize
@@ -50,11 +50,11 @@ def clusters(spark: SparkSession, snapshot: DataFrame) -> DataFrame:
     return sized.select("pk", F.col("component").alias("cluster_id"), "cluster_size")
 
 
-def _cluster_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _cluster_table(spark: SparkSession, data_dir: str, snap: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     run = new_run_dir(spark, "clusters")
     # The snapshot feeds the links and every later join; writing it once spares the key
     # check from running again for each of them.
-    snap = materialize(inputs.snapshot(spark, data_dir), f"{run}/snapshot")
+    snap = snap if snap is not None else materialize(inputs.snapshot(spark, data_dir), f"{run}/snapshot")
     table = materialize(clusters(spark, snap), f"{run}/clusters")
     return snap, table
 
@@ -70,9 +70,9 @@ def _id_support(snap: DataFrame, table: DataFrame) -> DataFrame:
     return carried.groupBy("cluster_id", "national_id").agg(F.count(F.lit(1)).alias("support"))
 
 
-def cluster_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each recipient gets the qualifying ID most records of its cluster carry."""
-    snap, table = _cluster_table(spark, data_dir)
+def cluster_backfill(spark: SparkSession, data_dir: str, snapshot: DataFrame | None = None) -> DataFrame:
+    """Each recipient gets the qualifying ID most records of its cluster carry; a written ``snapshot`` can be given."""
+    snap, table = _cluster_table(spark, data_dir, snapshot)
     support = _id_support(snap, table)
     best = per_key(
         support,
@@ -84,7 +84,8 @@ def cluster_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     cls = classify(snap)
     recipients = cls.filter(
         F.col("domestic") & F.col("customer_type").isin(1, 3) & ~qualifies("national_id")
-    ).select("pk").join(table, "pk")
+    ).select("pk")
+    recipients = recipients.join(sharing_keys(table, ["pk"], recipients), "pk")
     return recipients.join(best, ["cluster_id"], "inner").select("pk", "national_id", "cluster_id", "support", "alternatives")
 
 

@@ -146,7 +146,7 @@ def cluster_backfill_strict_compare(spark: SparkSession, data_dir: str) -> DataF
     def build(run_dir: str) -> DataFrame:
         rows, runs = _corrected_runs(spark, data_dir, run_dir)
         asked = _both([recipients(rows, r.pipeline.customer_type).select("pk", F.lit(r.pipeline.name).alias("job")) for r in runs])
-        by_cluster = cluster_backfill(spark, data_dir).select("pk", F.col("national_id").alias("cluster_national_id"), "support")
+        by_cluster = cluster_backfill(spark, data_dir, rows.drop("name_key", "domestic", "id_status")).select("pk", F.col("national_id").alias("cluster_national_id"), "support")
         by_rule = _both([r.filled() for r in runs]).select("pk", F.col("national_id").alias("cascade_national_id"), "stage")
         outcome = (
             F.when(F.col("support").isNull() & F.col("stage").isNull(), "none")
