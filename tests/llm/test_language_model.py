@@ -8,6 +8,7 @@ from collections import Counter
 from corpus import WORDS, odd_rows
 from pyspark.sql import functions as F
 
+from idmend.llm import language_model
 from idmend.llm.language_model import score_texts
 
 
@@ -66,3 +67,22 @@ def test_copies_score_high_and_single_training_texts_like_unseen_ones(spark):
         sum(bits[i] for i in ids) / len(ids) for ids in (range(0, 8), range(40, 49), range(49, 400, 10))
     )
     assert copied < 0.6 * single and abs(single - unseen) < 0.15 * unseen
+
+
+def test_weights_and_trust_are_fitted_on_all_training_texts(spark, monkeypatch):
+    fitted = []
+
+    def watched(fit):
+        def run(*given):
+            fitted.append(fit(*given))
+            return fitted[-1]
+
+        return run
+
+    for name in ("fit_mixing", "fit_followers"):
+        monkeypatch.setattr(language_model, name, watched(getattr(language_model, name)))
+    rows = [(i, chain(20, i)) for i in range(900)]
+    scored = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 3 != 0)
+    # Twenty words and the end of each of 600 texts.
+    assert scored.first().train_tokens == fitted[0][0] == 600 * 21
+    assert fitted[1][1].sum(axis=1).tolist() == [600 * 21] * 2
