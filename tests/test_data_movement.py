@@ -1,6 +1,6 @@
 """How the checked snapshot and the jobs' input are read."""
 
-from idmend.operators import cascade, similarity
+from idmend.operators import cascade, components, similarity
 from idmend.operators.lookups import sharing_keys
 from idmend.operators.rules import Rule
 from idmend.plans import inputs, learn
@@ -55,3 +55,18 @@ def test_names_without_a_common_key_are_not_joined(spark):
 def test_features_are_computed_once(spark, sf0001):
     found = learn.features(learn.labelled_groups(inputs.reviews(spark, sf0001)), inputs.snapshot(spark, sf0001))
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_groups_still_to_be_merged_are_moved_again(spark, monkeypatch):
+    written, materialize = {}, components.materialize
+
+    def watched(df, path):
+        table = materialize(df, path)
+        written[path.rsplit("/", 1)[1]] = table.count()
+        return table
+
+    monkeypatch.setattr(components, "materialize", watched)
+    pairs = spark.range(1_000).selectExpr("100 + 2 * id AS a", "101 + 2 * id AS b")
+    found = components.link_components(pairs.unionByName(spark.range(40).selectExpr("id AS a", "id + 1 AS b"))).collect()
+    assert sorted(map(tuple, found)) == [(i, 0) for i in range(1, 41)] + [(101 + 2 * i, 100 + 2 * i) for i in range(1_000)]
+    assert written["links-0"] == 1_040 and written["links-1"] < 100
