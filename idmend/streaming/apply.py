@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from idmend.jobs import lasting_dir
+from idmend.operators.lookups import sharing_keys
 from idmend.schema import CUSTOMER_COLUMNS
 from idmend.sources.parts import PartTable
 from idmend.streaming.source import change_stream, merge_stream
@@ -41,7 +42,9 @@ def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
         F.max_by(F.struct("op", "changed_at", "change_id", *_VALUES), order).alias("c"),
         F.max(F.col("op") == "I").alias("c_inserted"),
     )
-    s = state.alias("s")
+    # Records without a change pass as they are; only the others are dealt by pk for the join.
+    unchanged = sharing_keys(state, ["pk"], changes, "left_anti")
+    s = sharing_keys(state, ["pk"], changes).alias("s")
     b = batch.alias("b")
     joined = s.join(b, F.col("s.pk") == F.col("b.pk"), "full_outer")
     stored = F.struct(F.col("s.changed_at"), F.col("s.change_id"))
@@ -50,12 +53,13 @@ def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     def pick(c: str):
         return F.when(take, F.col(f"b.c.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
 
-    return joined.select(
+    merged = joined.select(
         F.coalesce(F.col("s.pk"), F.col("b.pk")).alias("pk"),
         *[pick(c) for c in (*_VALUES, "op", "changed_at", "change_id")],
         F.coalesce(F.col("s.in_snapshot"), F.lit(False)).alias("in_snapshot"),
         (F.coalesce(F.col("s.inserted"), F.lit(False)) | F.coalesce(F.col("b.c_inserted"), F.lit(False))).alias("inserted"),
     )
+    return merged.unionByName(unchanged)
 
 
 def current_view(state: DataFrame) -> DataFrame:

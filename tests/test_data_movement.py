@@ -6,6 +6,7 @@ from idmend.operators.rules import Rule
 from idmend.plans import inputs, learn
 from idmend.plans.backfill_queries import all_runs
 from idmend.sources.customers import key_check
+from idmend.streaming.apply import initial_state, merge_changes
 from tests.oracle import rows
 
 
@@ -70,3 +71,14 @@ def test_only_groups_still_to_be_merged_are_moved_again(spark, monkeypatch):
     found = components.link_components(pairs.unionByName(spark.range(40).selectExpr("id AS a", "id + 1 AS b"))).collect()
     assert sorted(map(tuple, found)) == [(i, 0) for i in range(1, 41)] + [(101 + 2 * i, 100 + 2 * i) for i in range(1_000)]
     assert written["links-0"] == 1_040 and written["links-1"] < 100
+
+
+def test_records_without_a_change_are_not_joined(spark, sf0001):
+    snapshot = inputs.snapshot(spark, sf0001)
+    state, few = initial_state(snapshot), inputs.changes(spark, sf0001).filter("pk % 20 = 0")
+    merged = merge_changes(state, few)
+    joined, passed = merged._jdf.queryExecution().optimizedPlan().toString().split("Join FullOuter")
+    assert "LeftSemi" in passed and "LeftAnti" in passed and "Union" in joined
+    changed = few.select("pk").distinct()
+    assert rows(merged.join(changed, "pk", "left_anti")) == rows(state.join(changed, "pk", "left_anti"))
+    assert merged.count() == state.select("pk").union(changed).distinct().count()
