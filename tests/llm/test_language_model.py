@@ -1,6 +1,7 @@
 """Language-model scores: exact counts against plain Python, and how well unseen texts are predicted."""
 
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -86,3 +87,25 @@ def test_weights_and_trust_are_fitted_on_all_training_texts(spark, monkeypatch):
     # Twenty words and the end of each of 600 texts.
     assert scored.first().train_tokens == fitted[0][0] == 600 * 21
     assert fitted[1][1].sum(axis=1).tolist() == [600 * 21] * 2
+
+
+def test_finished_tables_leave_the_disk(spark, monkeypatch):
+    shared, removed = [], []
+
+    class Watched(language_model.Scratch):
+        def remove(self, *names):
+            removed.extend(names)
+            super().remove(*names)
+
+    def broadcast(context, value, make=type(spark.sparkContext).broadcast):
+        shared.append(make(context, value))
+        return shared[-1]
+
+    monkeypatch.setattr(language_model, "Scratch", Watched)
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", broadcast)
+    rows = [(i, chain(20, i)) for i in range(40)]
+    scored = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 3 != 0)
+    # The scores are still to be read, but need neither the texts nor what was learned from them.
+    assert sorted(removed) == ["answers", "blocks", "half-1", "half-2", "sums"]
+    assert len(shared) == 2 and not any(os.path.exists(b._path) for b in shared)
+    assert scored.count() == 40
